@@ -36,14 +36,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
-    """Send this package to the executors once per Spark application.
+    """Make this package importable in Python workers once per application.
 
-    Jobs run Arrow-batched Python functions from this package inside tasks,
-    so executors need it importable; the zip is built on the driver and
-    distributed by Spark with ``addPyFile``.
+    Jobs run Arrow-batched Python functions from this package inside tasks.
+    On a cluster the package ships with the job (``--py-files`` or an
+    installed wheel) and nothing is done here. When the checkpoint folder is a
+    plain file system path, as in local runs and tests, the package is zipped
+    into a fresh folder under it and handed to ``addPyFile``.
     """
     import os
-    import tempfile
     import zipfile
 
     spark = spark or SparkSession.getActiveSession()
@@ -52,13 +53,19 @@ def ship_package(spark: SparkSession | None = None) -> None:
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not base or ("://" in base and not base.startswith("file:")):
+        _SHIPPED.add(app)
+        return
+    folder = work_dir(spark, "pyfiles").removeprefix("file:")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "logtape.zip")
     package = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="logtape-pyfiles-"), "logtape.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package):
+        for root, _, files in os.walk(package):
             for name in files:
                 if name.endswith(".py"):
-                    full = os.path.join(folder, name)
+                    full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
