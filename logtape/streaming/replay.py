@@ -2,7 +2,10 @@
 
 A ``rate-micro-batch`` source acts as the clock: micro-batch ``n`` publishes
 the messages whose ``due_ms div slice_ms`` falls in its slice range, all files
-and partitions together. Slices are written to ``sink/slice=<s>`` with dynamic
+and partitions together. By default only slices that hold messages count, so
+a long quiet stretch (or a file whose clock jumps by years) costs no empty
+micro-batches; ``skip_empty=False`` steps through every slice instead, which
+is what a replay at the recorded wall-clock pace needs. Slices are written to ``sink/slice=<s>`` with dynamic
 partition overwrite, so a retried batch does not send twice, and a restart
 continues with the next batch id the checkpoint holds.
 """
@@ -13,35 +16,63 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+
+# Upper bound on distinct non-empty slices numbered in one replay; the
+# slice-to-batch map is broadcast, so its size must stay bounded.
+MAX_SLICES = 5_000_000
 
 
 def with_slices(schedule: DataFrame, slice_ms: int) -> DataFrame:
     return schedule.withColumn("slice", F.floor(F.col("due_ms") / F.lit(slice_ms)).cast("bigint"))
 
 
+def with_batches(sliced: DataFrame, slices_per_batch: int, skip_empty: bool) -> DataFrame:
+    """Attach the micro-batch id that releases each message.
+
+    With ``skip_empty`` the non-empty slices are numbered densely in time
+    order and batch ``n`` takes numbers ``n*k`` to ``n*k + k - 1``. The
+    numbering runs over the distinct slices only (bounded by the time span,
+    not by the row count) and is broadcast back after a size check.
+    """
+    k = F.lit(slices_per_batch)
+    if not skip_empty:
+        return sliced.withColumn("batch", F.floor(F.col("slice") / k).cast("bigint"))
+    slices = sliced.select("slice").distinct()
+    n = slices.count()
+    if n > MAX_SLICES:
+        raise ValueError(f"{n} non-empty slices exceed MAX_SLICES={MAX_SLICES}; use a longer slice")
+    numbered = slices.withColumn(
+        "batch", F.floor((F.row_number().over(Window.orderBy("slice")) - 1) / k).cast("bigint"))
+    return sliced.join(F.broadcast(numbered), "slice")
+
+
 def replay_stream(spark: SparkSession, schedule: DataFrame, sink: str, checkpoint: str, slice_ms: int,
                   slices_per_batch: int = 1, interval: str = "0 seconds", max_batches: int | None = None,
-                  timeout_s: float = 3600.0) -> int:
+                  timeout_s: float = 3600.0, skip_empty: bool = True) -> int:
     """Release a schedule slice by slice into a sink table; returns the batches run.
 
     ``schedule`` needs ``due_ms`` and should be materialised (a checkpointed or
     written table), since every micro-batch reads its slice from it.
-    Micro-batch ``n`` releases slices ``n*k`` to ``n*k + k - 1`` for
-    ``k = slices_per_batch``; with ``k = 1`` and ``interval`` equal to the
-    slice length the replay runs at the recorded pace. The query stops once
+    Micro-batch ``n`` releases the ``n``-th group of ``k = slices_per_batch``
+    slices (non-empty ones only unless ``skip_empty`` is false); with
+    ``k = 1``, ``skip_empty=False`` and ``interval`` equal to the slice
+    length the replay runs at the recorded pace. The query stops once
     the last slice is out, or after ``max_batches`` (to model a stop).
     """
-    sliced = with_slices(schedule, slice_ms)
-    last = sliced.agg(F.max("slice")).first()[0]
+    # Number the batches once and cut the lineage, so a micro-batch (or a
+    # restart) filters a stored table instead of recomputing the numbering.
+    sliced = with_batches(with_slices(schedule, slice_ms), slices_per_batch, skip_empty).checkpoint()
+    last = sliced.agg(F.max("batch")).first()[0]
     done = {"batches": 0, "finished": last is None}
 
     def release(clock: DataFrame, batch_id: int) -> None:
-        lo, hi = batch_id * slices_per_batch, (batch_id + 1) * slices_per_batch
-        rows = sliced.where((F.col("slice") >= lo) & (F.col("slice") < hi))
+        rows = sliced.where(F.col("batch") == F.lit(batch_id)).drop("batch")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("slice").parquet(sink))
         done["batches"] += 1
-        if last is None or hi > last:
+        if last is None or batch_id >= last:
             done["finished"] = True
 
     if done["finished"]:
