@@ -62,6 +62,14 @@ def exclude_internal_topics(spark: SparkSession, tables: str) -> DataFrame:
     return rec.exclude_internal_topics(_raw(spark, tables))
 
 
+# The same result in SQL over the ``log_records`` table, used to test the job.
+LIST_PARTITIONS_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset
+FROM (SELECT DISTINCT topic, "partition", "offset" FROM log_records) AS messages
+GROUP BY topic, "partition"
+"""
+
+
 def list_partitions(spark: SparkSession, tables: str) -> DataFrame:
     """The topic partitions present in the log, with message counts and offset range."""
     return (_messages(spark, tables).groupBy(*PARTITION)
