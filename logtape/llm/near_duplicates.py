@@ -24,6 +24,8 @@ RAREST_SHARE = 0.05
 LEAST_AGREEMENT = 29
 # Buckets up to this many texts are compared pair by pair, larger ones leader by leader.
 SMALL_BUCKET = 128
+# The same for buckets of texts that share two bands. They repeat each other's pairs, of which one of each is compared.
+SMALL_SHARED_BUCKET = 1024
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _QUANTILES = (np.arange(1 << 16) + 0.5) / (1 << 16)
@@ -174,9 +176,11 @@ def text_classes(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     smallest key it shares a bucket with, which settles most groups. What a
     bucket then still holds of different classes is compared in rounds: all
     pairs of a small bucket, and each text of a large one with the bucket's
-    smallest, which then leaves it. So each pair of candidates is either
-    compared or joined through others, and no round makes more than a few pairs
-    for each text, however large a bucket is.
+    smallest, which then leaves it. Texts of a large bucket must then share a
+    second one, which sets apart those that have only a passage in common; of
+    two texts at SIMILARITY with one common bucket, 98 % have another. So no
+    round makes more than SMALL_SHARED_BUCKET pairs for each text in a bucket,
+    however large it is, and none is left out.
     """
     idf = word_idf(texts)
     known = cut_lineage(sketches(texts, idf))
@@ -189,7 +193,7 @@ def text_classes(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     texts = cut_lineage(texts.join(known, "key").dropDuplicates(["key"]))
     pairs = members.groupBy(F.col("key").alias("b")).agg(F.min("leader").alias("a")).where("a != b").select("a", "b")
     links = cut_lineage(similar(pairs, texts, idf, threshold))
-    members = members.drop("leader")
+    members, second = members.drop("leader"), members.select("key", F.col("bucket").alias("second"))
     while True:
         classes = components(links)
         placed = (members.join(classes.withColumnRenamed("node", "key"), "key", "left")
@@ -201,13 +205,19 @@ def text_classes(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         open_members = cut_lineage(placed.join(mixed, "bucket"))
         if open_members.isEmpty():
             return classes.select(F.col("node").alias("key"), F.col("component").alias("class"))
-        small = open_members.where(F.col("texts") <= SMALL_BUCKET).select("bucket", "key", "class")
-        large = open_members.where(F.col("texts") > SMALL_BUCKET)
+        most = SMALL_SHARED_BUCKET if second is None else SMALL_BUCKET
+        small = open_members.where(F.col("texts") <= most).select("bucket", "key", "class")
+        large = open_members.where(F.col("texts") > most)
         within = (small.join(small.select("bucket", F.col("key").alias("other"), F.col("class").alias("other_class")), "bucket")
                   .where("key < other and class != other_class").select(F.col("key").alias("a"), F.col("other").alias("b")))
         led = large.where("class != leader.class").select(F.col("leader.key").alias("a"), F.col("key").alias("b"))
         links = cut_lineage(links.union(similar(within.union(led).distinct(), texts, idf, threshold)))
-        members = cut_lineage(large.where("key != leader.key").select("bucket", "key"))
+        members = large.where("key != leader.key").select("bucket", "key")
+        if second is not None:
+            members = members.join(second, "key").where("second != bucket").select(F.xxhash64(
+                F.least("bucket", "second"), F.greatest("bucket", "second")).alias("bucket"), "key").distinct()
+            second = None
+        members = cut_lineage(members)
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
