@@ -8,10 +8,13 @@ then blocks of (record count, byte size, records, sync marker).
 
 from __future__ import annotations
 
+import bz2
 import zlib
 from dataclasses import dataclass, field
 
-from logtape.functions.avro import AvroError, read_long
+import pyarrow as pa
+
+from logtape.functions.avro import AvroError, parse_schema, read_long
 
 MAGIC = b"Obj\x01"
 SYNC_SIZE = 16
@@ -20,6 +23,7 @@ SYNC_SIZE = 16
 EMPTY = "empty"
 NOT_CONTAINER = "not_container"
 HEADER_ONLY = "header_only"
+UNSUPPORTED_CODEC = "unsupported_codec"
 TRUNCATED = "truncated"
 OK = "ok"
 
@@ -74,12 +78,35 @@ def read_header(buf):
     return meta, sync, pos + SYNC_SIZE
 
 
-def decompress(codec: str | None, data: bytes) -> bytes:
-    if codec in (None, "null"):
-        return data
-    if codec == "deflate":
-        return zlib.decompress(data, -15)
-    raise AvroError(f"codec {codec} is not supported")
+def unsnap(data: bytes) -> bytes:
+    """A Snappy block, which a CRC-32 of its content follows."""
+    size = shift = 0
+    for byte in data:
+        size |= (byte & 0x7F) << shift
+        shift += 7
+        if byte < 0x80:
+            break
+    plain = pa.decompress(data[:-4], decompressed_size=size, codec="snappy", asbytes=True)
+    if zlib.crc32(plain) != int.from_bytes(data[-4:], "big"):
+        raise AvroError("block has a wrong checksum")
+    return plain
+
+
+# How blocks of each codec are read.
+CODECS = {
+    "null": lambda data: data,
+    "deflate": lambda data: zlib.decompress(data, -15),
+    "snappy": unsnap,
+    "bzip2": bz2.decompress,
+}
+
+
+def is_schema(text: str) -> bool:
+    try:
+        parse_schema(text)
+    except (AvroError, ValueError, KeyError, TypeError):
+        return False
+    return True
 
 
 def scan(content: bytes | None) -> ContainerScan:
@@ -92,11 +119,16 @@ def scan(content: bytes | None) -> ContainerScan:
         schema_json = meta["avro.schema"].decode("utf-8")
     except (AvroError, KeyError, UnicodeDecodeError):
         return ContainerScan(NOT_CONTAINER)
+    if not is_schema(schema_json):
+        return ContainerScan(NOT_CONTAINER)
     codec = meta.get("avro.codec", b"null").decode("utf-8", errors="replace")
     result = ContainerScan(OK, schema_json, codec)
     if pos == len(buf):
         result.state = HEADER_ONLY
         return result
+    if codec not in CODECS:
+        result.state = UNSUPPORTED_CODEC
+        return result
     position = 0
     index = 0
     while pos < len(buf):
@@ -111,8 +143,8 @@ def scan(content: bytes | None) -> ContainerScan:
             result.state = TRUNCATED
             break
         try:
-            data = decompress(codec, bytes(buf[p:end]))
-        except (AvroError, zlib.error):
+            data = CODECS[codec](bytes(buf[p:end]))
+        except (AvroError, zlib.error, OSError, ValueError):
             result.state = TRUNCATED
             break
         result.blocks.append(Block(index, position, count, data))

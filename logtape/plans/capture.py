@@ -203,7 +203,9 @@ def write_flat_archive(spark: SparkSession, envelopes: DataFrame, value_schema_j
         part_dir = part_file.getParent()
         topic = unquote(part_dir.getParent().getName()[len("topic="):])
         partition = part_dir.getName()[len("partition="):]
-        fs.rename(part_file, hpath(f"{root}/{topic}-{partition}.dump"))
+        target = f"{root}/{topic}-{partition}.dump"
+        if not fs.rename(part_file, hpath(target)):
+            raise OSError(f"can't move {part_file.toString()} to {target}")
     fs.delete(hpath(staging), True)
 
 

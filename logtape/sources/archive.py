@@ -157,7 +157,8 @@ def scan_blocks(entries: DataFrame) -> DataFrame:
 
     Every file gives at least one row; a file without complete blocks gives
     one with a null ``block_index``. ``state`` is the file's health:
-    ``empty``, ``not_container``, ``header_only``, ``truncated`` or ``ok``.
+    ``empty``, ``not_container``, ``header_only``, ``unsupported_codec``,
+    ``truncated`` or ``ok``.
     """
     ship_package(entries.sparkSession)
     return entries.select("path", "content").mapInArrow(_scan_batches, BLOCKS_SCHEMA)

@@ -95,6 +95,22 @@ def latest_state(spark: SparkSession, state_folder: str, below: int) -> DataFram
         .drop("batch")
 
 
+def next_state(state: DataFrame | None, pins: DataFrame, halts: DataFrame) -> DataFrame:
+    """The state after a batch: its pins and halts, and whatever was stored for partitions without new ones.
+
+    A partition that halted once stays halted, also after batches without
+    messages of its own.
+    """
+    halts = halts.select(*PARTITION, "halted_at")
+    if state is not None:
+        halts = halts.unionByName(state.select(*PARTITION, "halted_at"))
+        kept = state.select(*PARTITION, "pinned_schema_id", "pinned_offset").join(pins.select(*PARTITION), PARTITION, "left_anti")
+        pins = pins.select(*PARTITION, "pinned_schema_id", "pinned_offset").unionByName(kept)
+    halts = halts.where("halted_at is not null").groupBy(*PARTITION).agg(F.min("halted_at").alias("halted_at"))
+    return (pins.join(halts, PARTITION, "full_outer")
+            .select(*PARTITION, "pinned_schema_id", "pinned_offset", "halted_at"))
+
+
 def capture_stream(stream: DataFrame, registry: DataFrame, root: str, checkpoint: str,
                    available_now: bool = True):
     """Capture a raw log stream into the native archive under ``root``.
@@ -123,10 +139,7 @@ def capture_stream(stream: DataFrame, registry: DataFrame, root: str, checkpoint
         _write_batch(c.rejects.select(*cap.REJECT_COLUMNS), rejects_dir, batch_id)
         _write_batch(fresh.select(*MESSAGE_ID), seen, batch_id)
         new_halts = c.with_halts.select(*PARTITION, "halted_at").where(F.col("halted_at").isNotNull()).distinct()
-        snapshot = c.pins.join(new_halts, PARTITION, "full_outer")
-        if state is not None:
-            snapshot = state.join(snapshot.select(*PARTITION), PARTITION, "left_anti").unionByName(snapshot)
-        _write_batch(snapshot.select(*PARTITION, "pinned_schema_id", "pinned_offset", "halted_at"), state_dir, batch_id)
+        _write_batch(next_state(state, c.pins, new_halts), state_dir, batch_id)
 
     writer = stream.writeStream.foreachBatch(capture).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -18,10 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-
-# Upper bound on distinct non-empty slices numbered in one replay; the
-# slice-to-batch map is broadcast, so its size must stay bounded.
-MAX_SLICES = 5_000_000
+from logtape.config import work_dir
 
 
 def with_slices(schedule: DataFrame, slice_ms: int) -> DataFrame:
@@ -33,37 +30,35 @@ def with_batches(sliced: DataFrame, slices_per_batch: int, skip_empty: bool) ->
 
     With ``skip_empty`` the non-empty slices are numbered densely in time
     order and batch ``n`` takes numbers ``n*k`` to ``n*k + k - 1``. The
-    numbering runs over the distinct slices only (bounded by the time span,
-    not by the row count) and is broadcast back after a size check.
+    numbering runs over the distinct slices only, so it grows with the time
+    span and not with the row count.
     """
     k = F.lit(slices_per_batch)
     if not skip_empty:
         return sliced.withColumn("batch", F.floor(F.col("slice") / k).cast("bigint"))
-    slices = sliced.select("slice").distinct()
-    n = slices.count()
-    if n > MAX_SLICES:
-        raise ValueError(f"{n} non-empty slices exceed MAX_SLICES={MAX_SLICES}; use a longer slice")
-    numbered = slices.withColumn(
+    numbered = sliced.select("slice").distinct().withColumn(
         "batch", F.floor((F.row_number().over(Window.orderBy("slice")) - 1) / k).cast("bigint"))
-    return sliced.join(F.broadcast(numbered), "slice")
+    return sliced.join(numbered, "slice")
 
 
 def replay_stream(spark: SparkSession, schedule: DataFrame, sink: str, checkpoint: str, slice_ms: int,
                   slices_per_batch: int = 1, interval: str = "0 seconds", max_batches: int | None = None,
-                  timeout_s: float = 3600.0, skip_empty: bool = True) -> int:
+                  skip_empty: bool = True) -> int:
     """Release a schedule slice by slice into a sink table; returns the batches run.
 
-    ``schedule`` needs ``due_ms`` and should be materialised (a checkpointed or
-    written table), since every micro-batch reads its slice from it.
+    ``schedule`` needs ``due_ms``. It is stored once in folders by batch, so that
+    each micro-batch reads its own messages and no others.
     Micro-batch ``n`` releases the ``n``-th group of ``k = slices_per_batch``
     slices (non-empty ones only unless ``skip_empty`` is false); with
     ``k = 1``, ``skip_empty=False`` and ``interval`` equal to the slice
-    length the replay runs at the recorded pace. The query stops once
-    the last slice is out, or after ``max_batches`` (to model a stop).
+    length the replay runs at the recorded pace, for as long as that takes. The
+    query stops once the last slice is out, or after ``max_batches`` (to model a
+    stop).
     """
-    # Number the batches once and cut the lineage, so a micro-batch (or a
-    # restart) filters a stored table instead of recomputing the numbering.
-    sliced = with_batches(with_slices(schedule, slice_ms), slices_per_batch, skip_empty).checkpoint()
+    folder = work_dir(spark, "replay-schedule")
+    batches = with_batches(with_slices(schedule, slice_ms), slices_per_batch, skip_empty)
+    batches.repartition("batch").write.partitionBy("batch").parquet(folder)
+    sliced = spark.read.schema(batches.schema).parquet(folder)
     last = sliced.agg(F.max("batch")).first()[0]
     done = {"batches": 0, "finished": last is None}
 
@@ -80,13 +75,10 @@ def replay_stream(spark: SparkSession, schedule: DataFrame, sink: str, checkpoin
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     query = (clock.writeStream.foreachBatch(release).option("checkpointLocation", checkpoint)
              .trigger(processingTime=interval).start())
-    start = time.time()
     try:
         while not done["finished"] and (max_batches is None or done["batches"] < max_batches):
             if query.exception() is not None:
                 raise query.exception()
-            if time.time() - start > timeout_s:
-                raise TimeoutError("replay did not finish in time")
             time.sleep(0.05)
     finally:
         query.stop()
