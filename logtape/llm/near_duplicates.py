@@ -173,10 +173,10 @@ def text_classes(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Classes of different texts that a chain of links joins: key and class for texts with a link.
 
     Texts that share a bucket are candidates. Each is first compared with the
-    smallest key it shares a bucket with, which settles most groups. What a
-    bucket then still holds of different classes is compared in rounds: all
-    pairs of a small bucket, and each text of a large one with the bucket's
-    smallest, which then leaves it. Texts of a large bucket must then share a
+    smallest key it shares a bucket with, then in two rounds with one text of each
+    of its buckets, which settles most groups. What a bucket still holds of
+    different classes is compared in further rounds: all pairs of a small bucket,
+    and each text of a large one with one of them, which then leaves it. Texts of a large bucket must then share a
     second one, which sets apart those that have only a passage in common; of
     two texts at SIMILARITY with one common bucket, 98 % have another. So no
     round makes more than SMALL_SHARED_BUCKET pairs for each text in a bucket,
@@ -194,18 +194,19 @@ def text_classes(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     pairs = members.groupBy(F.col("key").alias("b")).agg(F.min("leader").alias("a")).where("a != b").select("a", "b")
     links = cut_lineage(similar(pairs, texts, idf, threshold))
     members, second = members.drop("leader"), members.select("key", F.col("bucket").alias("second"))
+    leading = 2
     while True:
         classes = components(links)
         placed = (members.join(classes.withColumnRenamed("node", "key"), "key", "left")
                   .select("bucket", "key", F.coalesce("component", "key").alias("class")))
-        place = F.struct("key", "class")
+        place = F.struct(F.xxhash64("bucket", "key").alias("order"), "key", "class")
         mixed = (placed.groupBy("bucket").agg(F.min(place).alias("leader"), F.count("*").alias("texts"),
                                               F.min("class").alias("low"), F.max("class").alias("high"))
                  .where("low != high").select("bucket", "leader", "texts"))
         open_members = cut_lineage(placed.join(mixed, "bucket"))
         if open_members.isEmpty():
             return classes.select(F.col("node").alias("key"), F.col("component").alias("class"))
-        most = SMALL_SHARED_BUCKET if second is None else SMALL_BUCKET
+        most = 1 if leading else SMALL_SHARED_BUCKET if second is None else SMALL_BUCKET
         small = open_members.where(F.col("texts") <= most).select("bucket", "key", "class")
         large = open_members.where(F.col("texts") > most)
         within = (small.join(small.select("bucket", F.col("key").alias("other"), F.col("class").alias("other_class")), "bucket")
@@ -213,7 +214,9 @@ def text_classes(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         led = large.where("class != leader.class").select(F.col("leader.key").alias("a"), F.col("key").alias("b"))
         links = cut_lineage(links.union(similar(within.union(led).distinct(), texts, idf, threshold)))
         members = large.where("key != leader.key").select("bucket", "key")
-        if second is not None:
+        if leading:
+            leading -= 1
+        elif second is not None:
             members = members.join(second, "key").where("second != bucket").select(F.xxhash64(
                 F.least("bucket", "second"), F.greatest("bucket", "second")).alias("bucket"), "key").distinct()
             second = None
