@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtape.config import ship_package, table
-from logtape.llm.words import ngrams, owners, split_words, text_slices
+from logtape.llm.words import distinct, ngrams, owners, split_words, text_slices
 
 # A passage must reach this share of the score that an item gives itself.
 MIN_SCORE = 0.5
@@ -67,7 +67,7 @@ class BlockMaxIndex:
         """
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         known = self.terms[at] == words
-        pairs = np.unique(half[known] * len(self.terms) + at[known])
+        pairs = distinct(half[known] * len(self.terms) + at[known])
         half, term = pairs // len(self.terms), pairs % len(self.terms)
         block, number = expand(self.first_block[term], self.first_block[term + 1])
         bound = np.bincount(half[number] * self.blocks + self.block_keys[block] % self.blocks, self.highest[block],
@@ -76,7 +76,7 @@ class BlockMaxIndex:
         passage, opened = np.nonzero(bound >= score - 1e-9)
         first = np.searchsorted(half, np.arange(len(joined) + 1))
         at, number = expand(first[passage], first[passage + 1 + joined[passage]])
-        pairs = np.unique(number * len(self.terms) + term[at])  # a word counts once for a passage
+        pairs = distinct(number * len(self.terms) + term[at])  # a word counts once for a passage
         number, term = pairs // len(self.terms), pairs % len(self.terms)
         wanted = term * self.blocks + opened[number]
         at = np.minimum(np.searchsorted(self.block_keys, wanted), len(self.block_keys) - 1)

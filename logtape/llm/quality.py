@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logtape.config import ship_package, table
 from logtape.llm.common import cut_lineage, hashed_order, kth_largest
-from logtape.llm.words import mix, owners, split_words, text_slices
+from logtape.llm.words import distinct, mix, owners, split_words, text_slices
 
 BUCKETS = 1 << 20
 # Labelled documents that the target model may be fitted on.
@@ -37,7 +37,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = np.where(again, np.uint64(1), words)
     pairs = mix(words[:-1] * np.uint64(3) + words[1:])[owner[:-1] == owner[1:]] if len(words) else words
     first = owner[:-1][owner[:-1] == owner[1:]] if len(words) else owner
-    keys = np.unique(np.concatenate([owner, first]) * BUCKETS + (np.concatenate([mix(words), pairs]) % np.uint64(BUCKETS)).astype(np.int64))
+    keys = distinct(np.concatenate([owner, first]) * BUCKETS + (np.concatenate([mix(words), pairs]) % np.uint64(BUCKETS)).astype(np.int64))
     return keys % BUCKETS, np.searchsorted(keys, np.arange(len(offsets)) * BUCKETS)
 
 

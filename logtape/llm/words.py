@@ -62,6 +62,12 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, offsets
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting is several times faster here than np.unique, which hashes."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[:len(values)]]
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each word the position of its text."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
