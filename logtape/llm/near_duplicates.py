@@ -116,8 +116,8 @@ def word_idf(texts: DataFrame) -> Idf:
     which are at most the mean number of words in a text divided by that share."""
     total = texts.count()
     counts = (texts.select("text").mapInArrow(count_words, "word long, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
-              .where(F.col("texts") >= max(2, RAREST_SHARE * total)).toPandas())
-    return Idf(counts["word"].to_numpy(np.int64).view(np.uint64), counts["texts"].to_numpy() / max(total, 1))
+              .where(F.col("texts") >= max(2, RAREST_SHARE * total)).toArrow())
+    return Idf(counts["word"].to_numpy().view(np.uint64), counts["texts"].to_numpy() / max(total, 1))
 
 
 def sketches(texts: DataFrame, idf: Idf) -> DataFrame:

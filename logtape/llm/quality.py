@@ -79,10 +79,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
             .orderBy(hashed_order("doc_id"), "doc_id").limit(max_labelled).select("doc_id", F.lit(True).alias("target")))
     marked = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
     counts = (marked.select("text", "target").mapInArrow(count_buckets, "bucket long, raw long, target long")
-              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
+              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow())
     rows, targets = marked.agg(F.count("*"), F.count_if("target")).first()
     ratios = np.zeros(BUCKETS)
-    ratios[counts["bucket"]] = log_ratios(counts["raw"].to_numpy(), counts["target"].to_numpy(), targets / max(rows, 1))
+    ratios[counts["bucket"].to_numpy()] = log_ratios(counts["raw"].to_numpy(), counts["target"].to_numpy(), targets / max(rows, 1))
     return ratios, marked
 
 
