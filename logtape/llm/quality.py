@@ -18,6 +18,8 @@ from logtape.llm.words import distinct, mix, owners, split_words, text_slices
 BUCKETS = 1 << 20
 # Labelled documents that the target model may be fitted on.
 MAX_LABELLED = 100_000
+# Text whose features are taken at once; they need some 40 times as much memory.
+SLICE_BYTES = 2 << 20
 # Standard errors by which a count must differ from chance before it says anything.
 CERTAINTY = 8.0
 
@@ -44,7 +46,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each bucket the number of all texts and of target texts that have it, once for the whole task."""
     raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, size=SLICE_BYTES):
         buckets, offsets = features(batch.column("text"))
         wanted = batch.column("target").to_numpy(zero_copy_only=False)
         raw += np.bincount(buckets, minlength=BUCKETS)
@@ -94,7 +96,7 @@ def with_weights(docs: DataFrame, ratios: np.ndarray, temperature: float, seed:
     def log_weight(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for series in texts:
             parts = [np.zeros(0)]
-            for batch in text_slices(iter([pa.RecordBatch.from_arrays([pa.array(series, pa.string())], ["text"])])):
+            for batch in text_slices(iter([pa.RecordBatch.from_arrays([pa.array(series, pa.string())], ["text"])]), size=SLICE_BYTES):
                 buckets, offsets = features(batch.column("text"))
                 parts.append(np.bincount(owners(offsets), model.value[buckets], len(offsets) - 1))
             yield pd.Series(np.concatenate(parts))
