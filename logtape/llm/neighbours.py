@@ -44,6 +44,17 @@ def kd_leaves(points: np.ndarray) -> list[np.ndarray]:
     return done
 
 
+def merge(best: np.ndarray, scores: np.ndarray, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+    """Let newly found (query, row, score) entries take their places among each query's best."""
+    query, rows, products = (np.concatenate(part) for part in zip(*found))
+    touched, k = np.unique(query), best.shape[1]
+    query = np.concatenate([np.repeat(touched, k), query])
+    rows, products = np.concatenate([best[touched].ravel(), rows]), np.concatenate([scores[touched].ravel(), products])
+    order = np.lexsort((rows, -products, query))
+    first = order[np.searchsorted(query[order], touched)[:, None] + np.arange(k)]
+    best[touched], scores[touched] = rows[first], products[first]
+
+
 def search(queries: np.ndarray, query_keys: np.ndarray, vectors: np.ndarray, keys: np.ndarray, k: int, longest: float,
            missed: float = MISSED) -> tuple[np.ndarray, np.ndarray]:
     """Positions and inner products of each query's k best vectors, best first; ties go to the earlier vector.
@@ -54,39 +65,48 @@ def search(queries: np.ndarray, query_keys: np.ndarray, vectors: np.ndarray, key
     nearer than the k-th best were still to come, its squared projected distance
     divided by its squared distance would follow a chi-square distribution; once
     the next leaf is so far away that this is less likely than ``missed``, the
-    search ends. Missing places have position -1.
+    search ends. The test is made after 1, 2, 4, 8 and so on leaves, for all
+    queries at once, so that each leaf is multiplied with many queries together.
+    Missing places have position -1.
     """
     lengths = np.sqrt((vectors * vectors).sum(1))
     lifted = np.column_stack([vectors, np.sqrt(np.maximum(longest ** 2 - lengths ** 2, 0))])
-    scale = longest / np.sqrt((queries * queries).sum(1))
+    query_lengths = np.sqrt((queries * queries).sum(1))
+    scale = longest / query_lengths
     projection = np.random.default_rng(1).standard_normal((lifted.shape[1], PROJECTED))
     points, targets = lifted @ projection, (queries * scale[:, None]) @ projection[:-1]
     leaves = kd_leaves(points)
     low, high = (np.array([f(points[rows], axis=0) for rows in leaves]) for f in (np.min, np.max))
     away = sum(np.maximum(np.maximum(low[:, d] - targets[:, d, None], targets[:, d, None] - high[:, d]), 0) ** 2 for d in range(PROJECTED))
-    order = np.argsort(away, axis=1)
-    members = np.full((len(leaves), LEAF_ROWS), -1)
-    for number, rows in enumerate(leaves):
-        members[number, :len(rows)] = rows
+    turn = np.argsort(np.argsort(away, axis=1), axis=1)
     limit = chi_square_limit(missed)
     best = np.full((len(queries), k), -1)
     scores = np.full((len(queries), k), -np.inf)
-    active = np.arange(len(queries))
-    for step in range(len(leaves)):
-        leaf = order[active, step]
-        distance = 2 * longest ** 2 - 2 * scale[active] * scores[active, -1]  # of the k-th best
-        going = away[active, leaf] < limit * distance
-        active, leaf = active[going], leaf[going]
-        if not len(active):
-            break
-        rows = members[leaf]
-        products = (vectors[rows] * queries[active, None, :]).sum(2)
-        products[(rows < 0) | (keys[rows] == query_keys[active, None])] = -np.inf
-        rows = np.concatenate([best[active], np.where(products == -np.inf, -1, rows)], axis=1)
-        products = np.concatenate([scores[active], products], axis=1)
-        first = np.lexsort((rows, -products), axis=1)[:, :k]
-        best[active], scores[active] = np.take_along_axis(rows, first, 1), np.take_along_axis(products, first, 1)
-    return best, scores
+    # Products of equal vectors may differ in their last bits, so they are compared in steps of this size.
+    grain = longest * query_lengths[:, None] * 2.0 ** -35
+    visited = 0
+    while visited < len(leaves):
+        until = max(1, 2 * visited)
+        distance = 2 * longest ** 2 - 2 * scale * scores[:, -1]  # of the k-th best
+        due = (turn >= visited) & (turn < until) & (away < limit * distance[:, None])
+        found, waiting = [], 0
+        for leaf in np.flatnonzero(due.any(axis=0)):
+            asked, rows = np.flatnonzero(due[:, leaf]), leaves[leaf]
+            products = np.round(queries[asked] @ vectors[rows].T / grain[asked]) * grain[asked]
+            last, last_row = scores[asked, -1:], best[asked, -1:]
+            better = (products > last) | ((products == last) & (rows < last_row))
+            query, at = np.nonzero(better & (keys[rows] != query_keys[asked, None]))
+            found.append((asked[query], rows[at], products[query, at]))
+            waiting += len(query)
+            if waiting > 1 << 20:
+                merge(best, scores, found)
+                found, waiting = [], 0
+        if waiting:
+            merge(best, scores, found)
+        visited = until
+    exact = np.where(best >= 0, (vectors[best] * queries[:, None]).sum(2), -np.inf)
+    order = np.lexsort((best, -exact), axis=1)
+    return np.take_along_axis(best, order, 1), np.take_along_axis(exact, order, 1)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, missed: float = MISSED) -> DataFrame:

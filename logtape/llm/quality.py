@@ -18,7 +18,7 @@ from logtape.llm.words import distinct, mix, owners, split_words, text_slices
 BUCKETS = 1 << 20
 # Labelled documents that the target model may be fitted on.
 MAX_LABELLED = 100_000
-# Text whose features are taken at once; they need some 40 times as much memory.
+# Text whose features are taken at once; they need several times as much memory.
 SLICE_BYTES = 2 << 20
 # Standard errors by which a count must differ from chance before it says anything.
 CERTAINTY = 8.0
