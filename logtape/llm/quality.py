@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -92,14 +91,14 @@ def with_weights(docs: DataFrame, ratios: np.ndarray, temperature: float, seed:
     """Add ``log_weight`` and ``perturbed``, the weight with the document's Gumbel noise."""
     model = docs.sparkSession.sparkContext.broadcast(ratios.astype(np.float32))
 
-    @F.pandas_udf("double")
-    def log_weight(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for series in texts:
+    @F.arrow_udf("double")
+    def log_weight(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for array in texts:
             parts = [np.zeros(0)]
-            for batch in text_slices(iter([pa.RecordBatch.from_arrays([pa.array(series, pa.string())], ["text"])]), size=SLICE_BYTES):
+            for batch in text_slices(iter([pa.RecordBatch.from_arrays([array], ["text"])]), size=SLICE_BYTES):
                 buckets, offsets = features(batch.column("text"))
                 parts.append(np.bincount(owners(offsets), model.value[buckets], len(offsets) - 1))
-            yield pd.Series(np.concatenate(parts))
+            yield pa.array(np.concatenate(parts))
 
     uniform = (hashed_order(F.lit(seed), "doc_id", "text") + 1) / F.lit(2.0 ** 63 + 2048)
     return docs.withColumn("log_weight", log_weight("text")).withColumn(
