@@ -10,11 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The whole name must match: any text, a hyphen, ASCII digits, then ".dump".
-DUMP_NAME_PATTERN = r"^(.*)-([0-9]+)\.dump$"
-# The folder holding archives, and the capture folder under it.
-ROOT_PATTERN = r"^(/srv/logdump/[^/]*/)"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

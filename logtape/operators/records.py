@@ -22,6 +22,20 @@ SCHEMA_MISMATCH = "schema_mismatch"
 DECODE_ERROR = "decode_error"
 AFTER_HALT = "after_halt"
 
+# Facts about more topic partitions than this aren't broadcast.
+MAX_SENT_PARTITIONS = 200_000
+
+
+def partition_facts(facts: DataFrame) -> DataFrame:
+    """Store facts of one row for each topic partition, ready to be joined to the log.
+
+    They are sent to all tasks, so that the log's payloads stay where they are
+    and a hot partition stays spread. Beyond MAX_SENT_PARTITIONS the join is
+    left to a shuffle.
+    """
+    facts = facts.checkpoint()
+    return F.broadcast(facts) if facts.count() <= MAX_SENT_PARTITIONS else facts
+
 
 def is_internal(topic: Column | str = "topic") -> Column:
     """A topic is internal when its first character is '_' (a literal, not a wildcard)."""
@@ -51,7 +65,7 @@ def valid_prefix(decoded: DataFrame, on_error: str = "stop") -> DataFrame:
         return decoded.where(F.col("error").isNull())
     if on_error != "stop":
         raise ValueError("on_error is 'stop' or 'skip'")
-    joined = decoded.join(halt_offsets(decoded), PARTITION, "left")
+    joined = decoded.join(partition_facts(halt_offsets(decoded)), PARTITION, "left")
     return joined.where(F.col("halted_at").isNull() | (F.col("offset") < F.col("halted_at")))
 
 

@@ -9,7 +9,6 @@ gets exactly one reject row with the first reason that applies.
 
 from __future__ import annotations
 
-import json
 import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -69,7 +68,7 @@ def plan_capture(decoded: DataFrame, texts: dict, with_json: bool = False,
     if stored_halts is not None:
         kept_halts = stored_halts.select(*PARTITION, "halted_at")
         halts = halts.join(kept_halts.select(*PARTITION), PARTITION, "left_anti").unionByName(kept_halts)
-    with_halts = decoded.join(halts, PARTITION, "left")
+    with_halts = decoded.join(rec.partition_facts(halts), PARTITION, "left")
     prefix = with_halts.where(F.col("halted_at").isNull() | (F.col("offset") < F.col("halted_at")))
     validated = rec.validate_records(prefix)
     pins = rec.pin_schemas(validated)
@@ -77,6 +76,7 @@ def plan_capture(decoded: DataFrame, texts: dict, with_json: bool = False,
         kept = stored_pins.where(F.col("pinned_schema_id").isNotNull()).select(
             *PARTITION, "pinned_schema_id", "pinned_offset")
         pins = pins.join(kept.select(*PARTITION), PARTITION, "left_anti").unionByName(kept)
+    pins = rec.partition_facts(pins)
     accepted = validated.where(F.col("accepted"))
     conformed = rec.conform_to_pinned(accepted, pins, texts, with_json)
     archived = (conformed.where(F.col("fits_by_name"))
@@ -180,25 +180,22 @@ def _escape(value: str) -> str:
     return "".join(f"%{ord(c):02X}" if c in special or ord(c) < 0x20 else c for c in value)
 
 
-def write_flat_archive(spark: SparkSession, envelopes: DataFrame, value_schema_json: str, root: str) -> None:
-    """Write one ``<topic>-<partition>.dump`` file per partition with only key, value, timestamp.
-
-    The files are uncompressed Avro containers under the envelope schema. They
-    are written to a staging folder first and moved into place only after the
-    write job has committed, so a failed job leaves no partial dump file.
-    """
-    staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
+def stage_flat_files(envelopes: DataFrame, value_schema_json: str, staging: str) -> None:
+    """Write one uncompressed Avro file for each partition to a new folder, under the envelope schema."""
     out = (envelopes.repartition("topic", "partition")
            .sortWithinPartitions("topic", "partition", "offset")
            .select("key", "value", "timestamp", "topic", "partition"))
-    (out.write.format(AVRO).mode("overwrite")
+    (out.write.format(AVRO)
      .option("avroSchema", avro.envelope_schema(value_schema_json))
      .option("compression", "uncompressed")
      .partitionBy("topic", "partition").save(staging))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path
+
+
+def publish_flat_files(spark: SparkSession, staging: str, root: str) -> None:
+    """Move all staged files to ``root/<topic>-<partition>.dump`` and remove the staging folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = hpath(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.globStatus(hpath(f"{staging}/topic=*/partition=*/*.avro")) or []:
+    for status in fs.globStatus(hpath(f"{staging}/*/topic=*/partition=*/*.avro")) or []:
         part_file = status.getPath()
         part_dir = part_file.getParent()
         topic = unquote(part_dir.getParent().getName()[len("topic="):])
@@ -209,13 +206,28 @@ def write_flat_archive(spark: SparkSession, envelopes: DataFrame, value_schema_j
     fs.delete(hpath(staging), True)
 
 
+def write_flat_archive(spark: SparkSession, envelopes: DataFrame, value_schema_json: str, root: str) -> None:
+    """Write one ``<topic>-<partition>.dump`` file per partition with only key, value, timestamp.
+
+    Files move into place only after the write job has committed, so a failed
+    job leaves no partial dump file.
+    """
+    staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
+    stage_flat_files(envelopes, value_schema_json, f"{staging}/all")
+    publish_flat_files(spark, staging, root)
+
+
 def write_flat_dump(spark: SparkSession, archived: DataFrame, texts: dict, root: str) -> DataFrame:
     """Write the flat archive of a capture: one file per partition under its pin.
 
+    No file appears before the jobs of all schemas have succeeded.
+
     Returns one row per written file: ``file_name, topic, partition, records, schema_id``.
     """
+    staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
     for pin_id in pin_ids(archived):
-        write_flat_archive(spark, typed_envelopes(archived, texts, pin_id), texts[pin_id], root)
+        stage_flat_files(typed_envelopes(archived, texts, pin_id), texts[pin_id], f"{staging}/schema-{pin_id}")
+    publish_flat_files(spark, staging, root)
     return (archived.groupBy(*PARTITION)
             .agg(F.count("*").alias("records"), F.first("schema_id").alias("schema_id"))
             .select(F.concat("topic", F.lit("-"), F.col("partition").cast("string"), F.lit(".dump")).alias("file_name"),
@@ -250,14 +262,20 @@ def scan_with_order(df: DataFrame) -> DataFrame:
             .withColumn("_seq", F.monotonically_increasing_id()))
 
 
-def read_flat_files(spark: SparkSession, root: str, pattern: str = "*.dump") -> DataFrame:
+# What all dump files have in common, whatever their values' schema.
+FLAT_KEY_SCHEMA = "key string, timestamp bigint"
+
+
+def read_flat_files(spark: SparkSession, root: str, pattern: str = "*.dump", schema: str | None = None) -> DataFrame:
     """Read flat dump files with Spark's Avro reader, numbering records in file order.
 
-    Files of one folder must share a schema. ``position`` counts rows within
+    Without ``schema`` the files must share one; with it, each file gives the
+    named fields, so FLAT_KEY_SCHEMA reads any mix of files. ``position`` counts rows within
     each split in read order and adds the rows of the file's earlier splits,
     so a large file is read by many tasks and still numbered exactly.
     """
-    df = spark.read.format(AVRO).option("pathGlobFilter", pattern).load(root)
+    reader = spark.read.format(AVRO).option("pathGlobFilter", pattern)
+    df = (reader.schema(schema) if schema else reader).load(root)
     scanned = scan_with_order(df).withColumn("file_name", F.col("_metadata.file_name"))
     w = Window.partitionBy("_file", "_split").orderBy("_seq")
     numbered = scanned.withColumn("_in_split", F.row_number().over(w) - 1)
@@ -268,8 +286,3 @@ def read_flat_files(spark: SparkSession, root: str, pattern: str = "*.dump") ->
             .withColumn("position", (F.col("_before") + F.col("_in_split")).cast("bigint"))
             .drop("_in_split", "_before", "_seq", "_split")
             .withColumnRenamed("_file", "path"))
-
-
-def envelope_json(schema_json: str) -> str:
-    """Schema JSON of the value field of a native envelope (for readers)."""
-    return json.dumps(json.loads(schema_json), separators=(",", ":"))

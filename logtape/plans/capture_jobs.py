@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtape.config import table, work_dir
+from logtape.functions.names import parse_dump_file_name
 from logtape.operators import records as rec
 from logtape.operators import wire
 from logtape.plans import capture as cap
-from logtape.sources.archive import read_archive_listing, read_records, scan_blocks, with_entry_names
 from logtape.sources.log import distinct_messages, read_log_table
 from logtape.operators.schedule import ordinal, pace
 from logtape.sources.registry import registry_latest_versions
@@ -153,15 +153,16 @@ def dump_log_flat_archive(spark: SparkSession, tables: str) -> DataFrame:
     c = _capture(spark, tables)
     root = work_dir(spark, "flat")
     cap.write_flat_dump(spark, c.archived, c.schema_texts, root)
-    listing = with_entry_names(read_archive_listing(spark, root, recursive=False), root)
-    blocks = scan_blocks(listing)
-    counts = blocks.groupBy("path").agg(F.first("records").alias("records"))
-    named = listing.select("path", "name").join(counts, "path")
+    counts = cap.read_flat_files(spark, root, schema=cap.FLAT_KEY_SCHEMA).groupBy("file_name").agg(F.count("*").alias("records"))
     pins = c.pins.select(*PARTITION, F.col("pinned_schema_id").alias("schema_id"))
-    parsed = named.select(F.col("name").alias("file_name"), "records",
-                          F.regexp_extract("name", r"^(.*)-([0-9]+)\.dump$", 1).alias("topic"),
-                          F.regexp_extract("name", r"^(.*)-([0-9]+)\.dump$", 2).cast("int").alias("partition"))
-    return parsed.join(pins, PARTITION, "left").select("file_name", *PARTITION, "records", "schema_id")
+    return (_with_destination(counts).join(pins, PARTITION, "left")
+            .select("file_name", *PARTITION, "records", "schema_id"))
+
+
+def _with_destination(files: DataFrame) -> DataFrame:
+    """Add the topic and partition that ``file_name`` names."""
+    destination = parse_dump_file_name("file_name")
+    return files.withColumn("topic", destination["topic"]).withColumn("partition", destination["partition"])
 
 
 def dump_then_replay(spark: SparkSession, tables: str) -> DataFrame:
@@ -169,11 +170,8 @@ def dump_then_replay(spark: SparkSession, tables: str) -> DataFrame:
     c = _capture(spark, tables)
     root = work_dir(spark, "dump-replay")
     cap.write_flat_dump(spark, c.archived, c.schema_texts, root)
-    listing = with_entry_names(read_archive_listing(spark, root, recursive=False), root)
-    records = read_records(scan_blocks(listing))
-    named = listing.select("path", F.regexp_extract("name", r"^(.*)-([0-9]+)\.dump$", 1).alias("topic"),
-                           F.regexp_extract("name", r"^(.*)-([0-9]+)\.dump$", 2).cast("int").alias("partition"))
-    scheduled = pace(records.join(named, "path"), ["path"], ["position"])
+    records = _with_destination(cap.read_flat_files(spark, root, schema=cap.FLAT_KEY_SCHEMA))
+    scheduled = pace(records, ["path"], ["position"])
     offsets = ordinal(c.archived.select(*PARTITION, "offset"), PARTITION, "offset")
     return (scheduled.join(offsets, [*PARTITION, "position"], "left")
             .select(*PARTITION, "offset", "position", "key", "gap_ms", "due_ms"))
