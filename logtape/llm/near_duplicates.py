@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtape.config import ship_package, table
@@ -24,7 +26,7 @@ RAREST_SHARE = 0.05
 LEAST_AGREEMENT = 29
 # Buckets up to this many texts are compared pair by pair, larger ones leader by leader.
 SMALL_BUCKET = 128
-# The same for buckets of texts that share two bands. They repeat each other's pairs, of which one of each is compared.
+# The same for the parts of larger buckets. They repeat each other's pairs, of which one of each is compared.
 SMALL_SHARED_BUCKET = 1024
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -169,6 +171,25 @@ def similar(pairs: DataFrame, texts: DataFrame, idf: Idf, threshold: float) -> D
     return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def bands(samples: Column) -> list[Column]:
+    return [F.xxhash64(F.lit(k), F.slice(samples, k * BAND_ROWS + 1, BAND_ROWS)) for k in range(BANDS)]
+
+
+def bucket_parts(members: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """Cut buckets into overlapping parts, of which any two similar texts of a bucket share one.
+
+    A part's texts agree in so many samples of another band as two texts must
+    share in some band, whichever way their agreements are spread.
+    """
+    outside = math.ceil(LEAST_AGREEMENT * threshold / SIMILARITY) - BAND_ROWS
+    shared = max(1, math.ceil(outside / (BANDS - 1)))
+    parts = F.array(*[
+        F.when(band != F.col("bucket"), F.xxhash64("bucket", F.lit(k), *[F.lit(i) for i in rows], *[F.col("samples")[k * BAND_ROWS + i] for i in rows]))
+        for k, band in enumerate(bands(F.col("samples"))) for rows in combinations(range(BAND_ROWS), shared)])
+    return (members.join(known.select("key", "samples"), "key").select(F.explode(parts).alias("bucket"), "key")
+            .where("bucket is not null"))
+
+
 def text_classes(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Classes of different texts that a chain of links joins: key and class for texts with a link.
 
@@ -176,16 +197,15 @@ def text_classes(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     smallest key it shares a bucket with, which settles most groups. What a
     bucket then still holds of different classes is compared in rounds: all
     pairs of a small bucket, and each text of a large one with the bucket's
-    smallest, which then leaves it. Texts of a large bucket must then share a
-    second one, which sets apart those that have only a passage in common; of
-    two texts at SIMILARITY with one common bucket, 98 % have another. So no
-    round makes more than SMALL_SHARED_BUCKET pairs for each text in a bucket,
-    however large it is, and none is left out.
+    smallest, which then leaves it. The rest of a large bucket is then cut into
+    parts by further samples, which sets apart texts that have only a passage
+    in common. So no round makes more than SMALL_SHARED_BUCKET pairs for each
+    text in a bucket or part, however large it is, and no pair that ``similar``
+    would link is left out.
     """
     idf = word_idf(texts)
     known = cut_lineage(sketches(texts, idf))
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.slice("samples", k * BAND_ROWS + 1, BAND_ROWS)))
-    members = known.select(F.explode(bands).alias("bucket"), "key")
+    members = known.select(F.explode(F.array(*bands(F.col("samples")))).alias("bucket"), "key")
     first = members.groupBy("bucket").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader != last")
     members = cut_lineage(members.join(first.drop("last"), "bucket"))
     # Only texts with candidates are compared, each once however many copies it has.
@@ -193,7 +213,7 @@ def text_classes(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     texts = cut_lineage(texts.join(known, "key").dropDuplicates(["key"]))
     pairs = members.groupBy(F.col("key").alias("b")).agg(F.min("leader").alias("a")).where("a != b").select("a", "b")
     links = cut_lineage(similar(pairs, texts, idf, threshold))
-    members, second = members.drop("leader"), members.select("key", F.col("bucket").alias("second"))
+    members, whole = members.drop("leader"), True
     while True:
         classes = components(links)
         placed = (members.join(classes.withColumnRenamed("node", "key"), "key", "left")
@@ -205,7 +225,7 @@ def text_classes(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         open_members = cut_lineage(placed.join(mixed, "bucket"))
         if open_members.isEmpty():
             return classes.select(F.col("node").alias("key"), F.col("component").alias("class"))
-        most = SMALL_SHARED_BUCKET if second is None else SMALL_BUCKET
+        most = SMALL_BUCKET if whole else SMALL_SHARED_BUCKET
         small = open_members.where(F.col("texts") <= most).select("bucket", "key", "class")
         large = open_members.where(F.col("texts") > most)
         within = (small.join(small.select("bucket", F.col("key").alias("other"), F.col("class").alias("other_class")), "bucket")
@@ -213,10 +233,8 @@ def text_classes(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         led = large.where("class != leader.class").select(F.col("leader.key").alias("a"), F.col("key").alias("b"))
         links = cut_lineage(links.union(similar(within.union(led).distinct(), texts, idf, threshold)))
         members = large.where("key != leader.key").select("bucket", "key")
-        if second is not None:
-            members = members.join(second, "key").where("second != bucket").select(F.xxhash64(
-                F.least("bucket", "second"), F.greatest("bucket", "second")).alias("bucket"), "key").distinct()
-            second = None
+        if whole:
+            members, whole = bucket_parts(members, known, threshold), False
         members = cut_lineage(members)
 
 

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from logtape.llm import near_duplicates
 from logtape.llm.components import components
 from logtape.llm.near_duplicates import Idf, near_duplicate_classes, samples, weighted_shingles
 
@@ -105,6 +106,18 @@ def test_large_group_of_different_copies(rows):
     assert all(found[1000 + i] == 1000 + i for i in range(50))
 
 
+def test_pairs_of_large_buckets_need_no_second_bucket(rows, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 2)
+    docs = [(10_000 + i, made_up_text(20_000 + i, 100), None) for i in range(200)]
+    # The first two texts of each seed are similar and share one bucket only, in which the third text is, too.
+    seeds = (268, 734, 3306, 3316, 5655)
+    for i, seed in enumerate(seeds):
+        text = made_up_text(seed, 200)
+        docs += [(i * 10, text, None), (i * 10 + 1, edited(text, seed, 4), None), (i * 10 + 2, edited(text, seed + 1, 9), None)]
+    found = classes(near_duplicate_classes(rows(docs, SCHEMA)))
+    assert [found[i * 10 + 1] for i in range(len(seeds))] == [i * 10 for i in range(len(seeds))]
+
+
 def test_weights_count_occurrences():
     idf = Idf(np.zeros(0, np.uint64), np.zeros(0))
     _, weights, owner = weighted_shingles(pa.array(["a a a a a a a", "x"], pa.large_string()), idf)
