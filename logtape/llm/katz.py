@@ -1,4 +1,4 @@
-"""Score texts with a Katz backoff model of word pairs."""
+"""Score texts with a Katz backoff model of word n-grams."""
 
 from __future__ import annotations
 
@@ -11,20 +11,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtape.config import ship_package, table, work_dir
-from logtape.llm.words import split_words, text_slices
+from logtape.llm.words import mix, split_words, text_slices
 
+# Words in the longest n-grams: a word and those before it.
+ORDER = 3
 # Counts up to this one are discounted.
 LARGEST_DISCOUNTED = 5
 # Stands after the last word of a text, and before the first.
 END = np.uint64(1)
 
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token, which is a word or a text's end: its text, the token before it and the token itself."""
+def word_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For each token, which is a word or a text's end: its text, the token itself, and the contexts of 1 to order - 1 tokens before it."""
     words, offsets = split_words(pc.ascii_lower(texts))
     tokens = np.insert(words, offsets[1:], END)
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets) + 1)
-    return owner, np.roll(tokens, 1), tokens  # each text follows an end, the first one the last text's
+    sizes = np.diff(offsets) + 1
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    contexts = []
+    for back in range(1, order):
+        before = np.where(place >= back, np.roll(tokens, back), END)
+        contexts.append(mix(contexts[-1] + mix(before + np.uint64(back))) if contexts else before)
+    return owner, tokens, contexts
 
 
 def tally(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,20 +46,24 @@ def tally(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[starts], np.diff(np.append(starts, len(order)))
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        _, context, word = word_pairs(batch.column("text"))
-        at, times = tally(word, context)
-        yield pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(times)],
-                                         ["context", "word", "times"])
+def context_columns(order: int) -> list[str]:
+    """Names of the contexts' columns, the shortest context first."""
+    return [f"context_{size}" for size in range(1, order)]
 
 
-def pairs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        owner, context, word = word_pairs(batch.column("text"))
-        at, times = tally(word, context, owner)
-        yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(owner[at])), pa.array(context[at].view(np.int64)),
-                                          pa.array(word[at].view(np.int64)), pa.array(times)], ["row", "context", "word", "times"])
+def ngrams_of(texts: DataFrame, order: int) -> DataFrame:
+    """How often each n-gram occurs in a run of texts or, if there is a column ``row``, in each text."""
+    rows = [c for c in texts.columns if c == "row"]
+    names = [*rows, *context_columns(order), "word", "times"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            owner, word, contexts = word_ngrams(batch.column("text"), order)
+            at, times = tally(word, contexts[-1], *([owner] if rows else []))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c).take(pa.array(owner[at])) for c in rows],
+                                              *[pa.array(c[at].view(np.int64)) for c in (*contexts, word)], pa.array(times)], names)
+
+    return texts.mapInArrow(count, ", ".join(f"{name} long" for name in names))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -78,65 +90,82 @@ def discounted(times: Column, factors: list[float]) -> Column:
 
 
 class KatzModel:
-    """Tables in a folder: ``words``, ``pairs`` and ``contexts``, with probabilities that add up to 1.
+    """Tables in a folder: ``words``, and ``ngrams_n`` and ``contexts_n`` for contexts of n words, with probabilities that add up to 1.
 
     A word seen after its context has its discounted share of the context's
     count. Any other has the context's backoff weight times its probability
-    alone, which is its discounted share of all tokens; words never seen share
+    after the context without its first word, and so on down to the word
+    alone, which has its discounted share of all tokens; words never seen share
     one unknown word's probability. The weight is what discounting has left
-    free, divided by the probability of all words not seen in that context.
+    free, divided by what the shorter context gives to all words not seen in
+    the longer one. A context never seen has the weight 1.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.words, self.pairs, self.contexts = (spark.read.parquet(f"{folder}/{t}") for t in ("words", "pairs", "contexts"))
+    def __init__(self, spark: SparkSession, folder: str, order: int = ORDER):
+        self.order, self.words = order, spark.read.parquet(f"{folder}/words")
+        self.levels = [(spark.read.parquet(f"{folder}/ngrams_{n}"), spark.read.parquet(f"{folder}/contexts_{n}")) for n in range(1, order)]
+        self.contexts = self.levels[0][1]
         self.tokens, self.vocabulary, known = self.words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*"), F.coalesce(F.sum("alone"), F.lit(0.0))).first()
         self.unknown = 1 - known
 
     @classmethod
-    def train(cls, texts: DataFrame, folder: str) -> KatzModel:
-        """Count all of ``texts`` (text) and write the model's tables to a new folder."""
-        spark = texts.sparkSession
-        (texts.select("text").mapInArrow(count_pairs, "context long, word long, times long")
-         .groupBy("context", "word").agg(F.sum("times").alias("times")).write.parquet(f"{folder}/counts"))
+    def train(cls, texts: DataFrame, folder: str, order: int = ORDER) -> KatzModel:
+        """Count all of ``texts`` (text) and write the model's tables to a new folder; ``order`` is 2 or more."""
+        if order < 2:
+            raise ValueError("a backoff model needs an order of 2 or more")
+        spark, names = texts.sparkSession, context_columns(order)
+        (ngrams_of(texts.select("text"), order).groupBy(*names, "word").agg(F.sum("times").alias("times"))
+         .write.parquet(f"{folder}/counts"))
         counts = spark.read.parquet(f"{folder}/counts")
         words = counts.groupBy("word").agg(F.sum("times").alias("times"))
         # Where frequent words alone leave nothing discounted, one more occurrence is left free, here and after each context.
         words = words.withColumn("kept", discounted(F.col("times"), discounts(words)))
         total, kept = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.coalesce(F.sum("kept"), F.lit(0.0))).first()
         words.select("word", "times", (F.col("kept") / F.lit(float(total if kept < total else total + 1))).alias("alone")).write.parquet(f"{folder}/words")
-        words = spark.read.parquet(f"{folder}/words").withColumnRenamed("times", "word_times")
-        (counts.join(words, "word").withColumn("kept", discounted(F.col("times"), discounts(counts)))
-         .write.parquet(f"{folder}/pairs"))
+        shorter = spark.read.parquet(f"{folder}/words").select("word", F.col("times").alias("word_times"), F.col("alone").alias("shorter_p"))
         free = F.sum("times") - F.sum("kept")
-        (spark.read.parquet(f"{folder}/pairs").groupBy("context")
-         .agg((F.sum("times") + F.when(free > 0, 0).otherwise(1)).alias("context_times"),
-              F.when(free > 0, free).otherwise(1.0).alias("free"), F.sum("alone").alias("seen"))
-         .withColumn("backoff", F.col("free") / F.col("context_times") / (1 - F.col("seen")))
-         .select("context", "context_times", "backoff").write.parquet(f"{folder}/contexts"))
-        return cls(spark, folder)
+        for n, name in enumerate(names, 1):
+            level = counts if n == order - 1 else counts.groupBy(*names[:n], "word").agg(F.sum("times").alias("times"))
+            (level.join(shorter, [*names[:n - 1][-1:], "word"]).withColumn("kept", discounted(F.col("times"), discounts(level)))
+             .select(F.col(name).alias("context"), "word", "times", "kept", "word_times", "shorter_p").write.parquet(f"{folder}/kept_{n}"))
+            level = spark.read.parquet(f"{folder}/kept_{n}")
+            (level.groupBy("context")
+             .agg((F.sum("times") + F.when(free > 0, 0).otherwise(1)).alias("context_times"),
+                  F.when(free > 0, free).otherwise(1.0).alias("free"), F.sum("shorter_p").alias("seen"))
+             .withColumn("backoff", F.col("free") / F.col("context_times") / (1 - F.col("seen")))
+             .select("context", "context_times", "backoff").write.parquet(f"{folder}/contexts_{n}"))
+            (level.join(spark.read.parquet(f"{folder}/contexts_{n}"), "context")
+             .select("context", "word", "word_times", (F.col("kept") / F.col("context_times")).alias("p")).write.parquet(f"{folder}/ngrams_{n}"))
+            shorter = spark.read.parquet(f"{folder}/ngrams_{n}").withColumnsRenamed({"context": name, "p": "shorter_p"})
+        return cls(spark, folder, order)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Sum up each text's tokens: doc_id, held_out, n_tokens, n_known, base_score and score, in log10."""
         rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-        tokens = rows.mapInArrow(pairs_of_texts, "row long, context long, word long, times long")
-        pairs = self.pairs.join(self.contexts, "context").select("context", "word", "word_times", (F.col("kept") / F.col("context_times")).alias("p"))
-        found = tokens.join(pairs, ["context", "word"], "left")
-        seen = found.where("p is not null")
-        other = (found.where("p is null").select("row", "context", "word", "times")
-                 .join(self.words.withColumnRenamed("times", "word_times"), "word", "left").join(self.contexts, "context", "left")
-                 .withColumn("p", F.coalesce("backoff", F.lit(1.0)) * F.coalesce("alone", F.lit(self.unknown))))
-        columns = ["row", "times", "word_times", "p"]
+        rest = ngrams_of(rows.select("row", "text"), self.order).withColumn("log_weight", F.lit(0.0))
+        columns = ["row", "times", "word_times", (F.col("log_weight") + F.log10("p")).alias("log_p")]
+        scored = []
+        for name, (ngrams, contexts) in reversed(list(zip(context_columns(self.order), self.levels))):
+            found = rest.join(ngrams.withColumnRenamed("context", name), [name, "word"], "left")
+            scored.append(found.where("p is not null").select(columns))
+            weights = contexts.select(F.col("context").alias(name), F.log10("backoff").alias("log_backoff"))
+            rest = (found.where("p is null").drop("p", "word_times").join(weights, name, "left")
+                    .withColumn("log_weight", F.col("log_weight") + F.coalesce("log_backoff", F.lit(0.0))).drop(name, "log_backoff"))
+        sums = (rest.join(self.words.withColumnRenamed("times", "word_times"), "word", "left")
+                .withColumn("p", F.coalesce("alone", F.lit(self.unknown))).select(columns))
+        for level in scored:
+            sums = sums.union(level)
         times = F.coalesce("word_times", F.lit(0))
         base = F.log10((times + 1) / F.lit(float(self.tokens + self.vocabulary + 1)))
-        sums = seen.select(columns).union(other.select(columns)).groupBy("row").agg(
+        sums = sums.groupBy("row").agg(
             F.sum("times").alias("n_tokens"), F.sum(F.when(times > 0, F.col("times")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("times") * base).alias("base_score"), F.sum(F.col("times") * F.log10("p")).alias("score"))
+            F.sum(F.col("times") * base).alias("base_score"), F.sum(F.col("times") * F.col("log_p")).alias("score"))
         return (rows.drop("text").join(sums, "row")
                 .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(self.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
 
 
-def score_texts(docs: DataFrame, held_out: Column, folder: str) -> DataFrame:
-    """Train on the texts that aren't held out, then score all of them.
+def score_texts(docs: DataFrame, held_out: Column, folder: str, order: int = ORDER) -> DataFrame:
+    """Train on n-grams of up to ``order`` words of the texts that aren't held out, then score all texts.
 
     Tokens are runs of characters other than ASCII white space, with A-Z in
     lower case, and one end for each text. A null text counts as empty: its end
@@ -146,7 +175,7 @@ def score_texts(docs: DataFrame, held_out: Column, folder: str) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    return KatzModel.train(docs.where("not held_out"), folder).score(docs)
+    return KatzModel.train(docs.where("not held_out"), folder, order).score(docs)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
