@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtape.config import table
+from logtape.llm.common import cut_lineage
 
 START, END = "<|im_start|>", "<|im_end|>"
-# A longer dialogue is rendered in parts of about so many turns.
+# A longer dialogue is rendered in parts of so many turns.
 PART_TURNS = 512
 
 
+def with_position(turns: DataFrame) -> DataFrame:
+    """Add ``position``, a turn's place in its dialogue from 0 on, without bringing a dialogue into one task.
+
+    The whole table is sorted across tasks; a place is then that within the
+    task's piece of the dialogue, after the sizes of the pieces before it.
+    """
+    order = ["conv_id", F.coalesce("turn", F.lit(-1)), "role", "text"]
+    turns = cut_lineage(turns.repartitionByRange(*order).sortWithinPartitions(*order)
+                        .select("*", F.spark_partition_id().alias("piece"), F.monotonically_increasing_id().alias("at")))
+    earlier = Window.partitionBy("of").orderBy("of_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (turns.groupBy(F.col("conv_id").alias("of"), F.col("piece").alias("of_piece")).agg(F.min("at").alias("first"), F.count("*").alias("turns"))
+              .select("of", "of_piece", (F.coalesce(F.sum("turns").over(earlier), F.lit(0)) - F.col("first")).alias("shift")))
+    return (turns.join(pieces, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("piece") == F.col("of_piece")))
+            .select("conv_id", "turn", "role", "text", (F.col("at") + F.col("shift")).alias("position")))
+
+
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """For each participant of each dialogue, the dialogue as a training text for that speaker.
 
@@ -21,8 +38,8 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     participant, part, text and mask, an array of character ranges [start, end)
     to learn from: the participant's words and the end marks after them.
 
-    Turns are put in order of turn, then role and text. A dialogue whose turn
-    numbers pass ``part_turns`` gives a row for each range of so many numbers.
+    Turns are put in order of turn, then role and text. A dialogue of more than
+    ``part_turns`` turns gives a row for each so many of them.
     Turns that repeat in all four columns count once. A null role speaks as
     "unknown", a null text is empty, turns without number come first, and null
     conv_ids form one dialogue. Markers inside a text are broken up by a space.
@@ -30,7 +47,7 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     """
     clean = F.replace(F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
     turns = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), clean.alias("text")).distinct()
-    turns = turns.withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)))
+    turns = with_position(turns).withColumn("part", F.floor(F.col("position") / part_turns))
     said = F.array_sort(F.collect_list(F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), "role", "text")))
     parts = turns.groupBy("conv_id", "part").agg(said.alias("turns"))
     speakers = turns.where("role != 'system'").select(F.col("conv_id").alias("of"), F.col("role").alias("participant")).distinct()

@@ -150,6 +150,15 @@ def test_each_participant_is_the_assistant_once(rows):
     assert rotate_perspectives(turns, part_turns=2).where("conv_id = 1").count() == 4
 
 
+def test_turns_without_dialogue_or_number_are_split(rows):
+    # Made-up chat turns.
+    data = [(None, i % 3, "Ann", f"a{i:04}") for i in range(600)] + [(7, None, "Bob", f"b{i:04}") for i in range(250)]
+    found = rotate_perspectives(rows(data, "conv_id long, turn long, role string, text string"), part_turns=100).collect()
+    assert sorted((r.conv_id or 0, r.part, len(r.mask)) for r in found) == [(0, p, 100) for p in range(6)] + [(7, 0, 100), (7, 1, 100), (7, 2, 50)]
+    learnt = [r.text[m.start:m.end - len("<|im_end|>")] for r in sorted(found, key=lambda r: (r.conv_id or 0, r.part)) for m in r.mask]
+    assert learnt == [text for *_, text in sorted(data, key=lambda t: (t[0] or 0, t[1] or 0, t[3]))]
+
+
 def test_texts_unlike_the_target_go(rows):
     docs = [(i, made_up_text(i, 80) + (" spamword offer" if i % 10 == 0 else ""), "x") for i in range(3000)] + [(5000, None, None), (5001, "", None)]
     labels = rows([(i, int(i % 10 > 0), 0) for i in range(0, 3000, 2)], "doc_id long, quality int, toxic int")
