@@ -1,4 +1,7 @@
-"""Wording of common short licences and of the one-line notices that name a licence."""
+"""Wording of common licences and of the one-line notices that name a licence."""
+
+import re
+from importlib.resources import files
 
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -110,3 +113,20 @@ LICENCE_TEXTS = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
 )
+
+# Where the terms of a long licence end and advice on how to apply them begins.
+TERMS_END = re.compile(r"(?<=END OF TERMS AND CONDITIONS)|(?=^ADDENDUM: How to use)", re.MULTILINE)
+# The publisher of the GNU licences has moved; copies differ in its address.
+ADDRESS = re.compile(r"51 Franklin St(?:reet)?, Fifth Floor,\s+Boston,? MA\s+02110-1301,?\s+USA")
+EARLIER_ADDRESSES = ("59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+                     "675 Mass Ave, Cambridge, MA 02139, USA")
+
+
+def full_licences() -> list[tuple[str, str]]:
+    """Names and texts of the long licences, with and without the advice after the terms."""
+    found = []
+    for file in files(__package__).joinpath("full_licences").iterdir():
+        text = file.read_text(encoding="utf-8")
+        for form in {text, *[ADDRESS.sub(address, text) for address in EARLIER_ADDRESSES]}:
+            found += [(file.name.removesuffix(".txt"), part) for part in {form, TERMS_END.split(form)[0]}]
+    return found

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logtape.config import table
 from logtape.llm.common import broadcast_if_small
-from logtape.llm.licence_texts import LICENCE_TEXTS
+from logtape.llm.licence_texts import LICENCE_TEXTS, full_licences
 
 # Spellings that licence guidelines treat as equal, each with the one kept.
 EQUIVALENT_SPELLINGS = {
@@ -48,7 +48,7 @@ def with_digest(texts: DataFrame, wording: str) -> DataFrame:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in licence texts as rows of licence and text."""
-    return spark.createDataFrame(list(LICENCE_TEXTS), "licence string, text string")
+    return spark.createDataFrame([*LICENCE_TEXTS, *full_licences()], "licence string, text string")
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

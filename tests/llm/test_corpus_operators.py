@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logtape.llm.benchmark_leaks import drop_leaking, find_leaks
 from logtape.llm.chat import rotate_perspectives
 from logtape.llm.common import cut_lineage, hashed_order, kth_largest, running_total
-from logtape.llm.licence_texts import MIT_GRANT
+from logtape.llm.licence_texts import MIT_GRANT, full_licences
 from logtape.llm.licences import known_licences, scan_licences
 from logtape.llm.lines import drop_recurring_lines
 from logtape.llm.mixing import mix_sources, quotas, targets
@@ -99,6 +99,14 @@ def test_licences_by_wording(rows):
     assert found == {1: ("MIT", []), 2: (None, ["Apache-2.0"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_long_licences_by_wording(rows):
+    texts = full_licences()
+    docs = rows([(i, text.replace("\n", "\n * ")) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in scan_licences(docs, known_licences(docs.sparkSession)).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(texts)}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(found.values())
+
+
 def test_lines_with_a_recurring_template_go(rows):
     log = "request {} from host alpha took {} ms and was answered by the {} server without error"
     docs = rows([(1, "First story here, all of its own.\n" + log.format(17, 5, "old")), (2, log.format(99, 812, "new") + "\nshort line"),
