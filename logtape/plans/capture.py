@@ -22,7 +22,7 @@ from logtape.functions import avro
 from logtape.operators import records as rec
 from logtape.operators import wire
 from logtape.operators.schedule import RANGE_WIDTH
-from logtape.sources.log import RAW_COLUMNS, distinct_messages
+from logtape.sources.log import MESSAGE_ID, RAW_COLUMNS, distinct_messages
 from logtape.sources.registry import collect_schemas, schemas_by_id
 
 PARTITION = rec.PARTITION
@@ -45,9 +45,9 @@ class Capture:
     schema_texts: dict
 
 
-def decode_log(log: DataFrame, registry: DataFrame, include_internal: bool = False):
+def decode_log(log: DataFrame, registry: DataFrame, include_internal: bool = False, identity: list[str] = MESSAGE_ID):
     """Distinct non-internal messages decoded against the source registry."""
-    msgs = distinct_messages(log)
+    msgs = distinct_messages(log, identity)
     if not include_internal:
         msgs = rec.exclude_internal_topics(msgs)
     schemas = schemas_by_id(registry, "source")
@@ -56,20 +56,25 @@ def decode_log(log: DataFrame, registry: DataFrame, include_internal: bool = Fal
 
 
 def plan_capture(decoded: DataFrame, texts: dict, with_json: bool = False,
-                 stored_pins: DataFrame | None = None, stored_halts: DataFrame | None = None) -> Capture:
+                 stored_pins: DataFrame | None = None, stored_halts: DataFrame | None = None,
+                 on_error: str = "stop", store: bool = False) -> Capture:
     """Build every frame of the dump chain from decoded messages.
 
     ``stored_pins`` (``topic, partition, pinned_schema_id, pinned_offset``)
     replace the derived pin of the partitions they cover, and ``stored_halts``
     (``topic, partition, halted_at``) keep partitions halted earlier halted,
-    as when a capture continues from a stored state.
+    as when a capture continues from a stored state. With ``on_error="skip"`` an
+    undecodable message halts nothing. ``store`` writes the checked values once, for
+    callers that read the archived messages and the rejects several times.
     """
-    halts = rec.halt_offsets(decoded)
+    halts = rec.halt_offsets(decoded if on_error == "stop" else decoded.limit(0))
     if stored_halts is not None:
         kept_halts = stored_halts.select(*PARTITION, "halted_at")
         halts = halts.join(kept_halts.select(*PARTITION), PARTITION, "left_anti").unionByName(kept_halts)
     with_halts = decoded.join(rec.partition_facts(halts), PARTITION, "left")
     prefix = with_halts.where(F.col("halted_at").isNull() | (F.col("offset") < F.col("halted_at")))
+    if on_error == "skip":
+        prefix = prefix.where(F.col("error").isNull())
     validated = rec.validate_records(prefix)
     pins = rec.pin_schemas(validated)
     if stored_pins is not None:
@@ -79,6 +84,8 @@ def plan_capture(decoded: DataFrame, texts: dict, with_json: bool = False,
     pins = rec.partition_facts(pins)
     accepted = validated.where(F.col("accepted"))
     conformed = rec.conform_to_pinned(accepted, pins, texts, with_json)
+    if store:
+        conformed = conformed.checkpoint()
     archived = (conformed.where(F.col("fits_by_name"))
                 .withColumn("schema_id", F.col("pinned_schema_id")))
     none = F.lit(None).cast("string")

@@ -17,6 +17,7 @@ from logtape.functions.names import parse_dump_file_name
 from logtape.operators import records as rec
 from logtape.operators import wire
 from logtape.plans import capture as cap
+from logtape.plans import growing_archive as grow
 from logtape.sources.log import distinct_messages, read_log_table
 from logtape.operators.schedule import ordinal, pace
 from logtape.sources.registry import registry_latest_versions
@@ -184,83 +185,22 @@ def _state(spark: SparkSession, tables: str) -> DataFrame:
     return table(spark, tables, "capture_state").dropDuplicates(PARTITION)
 
 
-def _resume(spark: SparkSession, tables: str):
-    decoded, texts = cap.decode_log(_log(spark, tables), _registry(spark, tables))
-    state = _state(spark, tables)
-    joined = decoded.join(state.select(*PARTITION, "committed_offset", "stopped_offset"), PARTITION, "left")
-    todo = joined.where(F.col("committed_offset").isNull()
-                        | (F.col("stopped_offset").isNull() & (F.col("offset") > F.col("committed_offset"))))
-    todo = todo.drop("committed_offset", "stopped_offset").checkpoint()
-    return cap.plan_capture(todo, texts, stored_pins=state), state
+def _resume(spark: SparkSession, tables: str) -> str:
+    """Continue a stopped capture from its stored state; returns the folder of its archive."""
+    root = work_dir(spark, "resume")
+    grow.adopt_state(spark, root, _state(spark, tables))
+    grow.capture_run(_log(spark, tables), _registry(spark, tables), root)
+    return root
 
 
 def resume_capture(spark: SparkSession, tables: str) -> DataFrame:
-    """Archive only what a stopped capture had not, under the pins it had fixed."""
-    c, state = _resume(spark, tables)
-    root = work_dir(spark, "resume")
-    next_state = _next_state(spark, tables, c, state)
-    batches = next_state.select(*PARTITION, F.col("batch_id").alias("_batch"))
-    archived = c.archived.join(batches, PARTITION, "left")
-    _write_resumed(archived, c, f"{root}/archive")
-    _write_state(spark, next_state, f"{root}/archive/_capture_state")
-    return c.archived.select(*cap.ARCHIVED_COLUMNS)
-
-
-def _write_resumed(archived: DataFrame, c: cap.Capture, archive: str) -> None:
-    from logtape.config import AVRO
-    from logtape.functions import avro
-    for pin_id in cap.pin_ids(archived):
-        typed = cap.typed_envelopes(archived, c.schema_texts, pin_id)
-        (typed.withColumn("batch", F.col("_batch").cast("bigint"))
-         .repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
-         .select("key", "value", "timestamp", "offset", "topic", "partition", "batch")
-         .write.format(AVRO).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("avroSchema", avro.envelope_schema(c.schema_texts[pin_id], with_offset=True))
-         .partitionBy("topic", "partition", "batch").save(archive))
-
-
-def _write_state(spark: SparkSession, state: DataFrame, folder: str) -> None:
-    """Write a new state version; readers take the highest committed version."""
-    version = 0
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path
-    fs = hpath(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath(folder)):
-        names = [s.getPath().getName() for s in fs.listStatus(hpath(folder))]
-        versions = [int(n.split("=", 1)[1]) for n in names if n.startswith("version=")]
-        version = max(versions, default=-1) + 1
-    state.write.mode("errorifexists").parquet(f"{folder}/version={version}")
-
-
-def _next_state(spark: SparkSession, tables: str, c: cap.Capture, state: DataFrame) -> DataFrame:
-    log = rec.exclude_internal_topics(distinct_messages(_log(spark, tables)))
-    present = log.select(*PARTITION).distinct()
-    keys = present.unionByName(state.where(~rec.is_internal()).select(*PARTITION)).distinct()
-    archived = c.archived.groupBy(*PARTITION).agg(F.max("offset").alias("_archived_max"))
-    activity = (c.archived.select(*PARTITION).unionByName(c.rejects.select(*PARTITION))
-                .distinct().withColumn("_active", F.lit(True)))
-    halts = c.with_halts.select(*PARTITION, F.col("halted_at").alias("_halted")).where(
-        F.col("_halted").isNotNull()).distinct()
-    derived = c.pins.select(*PARTITION, F.col("pinned_schema_id").alias("_pin"), F.col("pinned_offset").alias("_pin_at"))
-    s = state.select(*PARTITION, "committed_offset", "pinned_schema_id", "pinned_offset", "stopped_offset", "batch_id")
-    joined = (keys.join(s, PARTITION, "left").join(archived, PARTITION, "left")
-              .join(activity, PARTITION, "left").join(halts, PARTITION, "left").join(derived, PARTITION, "left"))
-    stored_pin = F.col("pinned_schema_id").isNotNull()
-    active = F.coalesce(F.col("_active"), F.lit(False))
-    return joined.select(
-        *PARTITION,
-        F.coalesce("_archived_max", "committed_offset", F.lit(-1)).cast("bigint").alias("committed_offset"),
-        F.when(stored_pin, F.col("pinned_schema_id")).otherwise(F.col("_pin")).alias("pinned_schema_id"),
-        F.when(stored_pin, F.col("pinned_offset")).otherwise(F.col("_pin_at")).alias("pinned_offset"),
-        F.coalesce("stopped_offset", "_halted").alias("stopped_offset"),
-        F.when(F.col("batch_id").isNotNull(), F.col("batch_id") + F.when(active, 1).otherwise(0))
-        .when(active, F.lit(0)).cast("bigint").alias("batch_id"))
+    """Archive only what a stopped capture had not, under the pins it had fixed; returns what this run archived."""
+    return grow.read_records(spark, _resume(spark, tables)).select(*cap.ARCHIVED_COLUMNS)
 
 
 def next_capture_state(spark: SparkSession, tables: str) -> DataFrame:
-    """The state a resumed capture leaves for its next restart, per partition."""
-    c, state = _resume(spark, tables)
-    return _next_state(spark, tables, c, state)
+    """The state that a resumed capture has left for its next restart, per partition."""
+    return grow.read_state(spark, _resume(spark, tables)).partitions.drop("read_offset")
 
 
 def resume_capture_plan(spark: SparkSession, tables: str) -> DataFrame:

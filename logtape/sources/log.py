@@ -44,13 +44,14 @@ def read_log_kafka(spark: SparkSession, servers: str, pattern: str = "[^_].*", s
                      F.col("timestampType").alias("timestamp_type"), "key", "value")
 
 
-def distinct_messages(log: DataFrame) -> DataFrame:
+def distinct_messages(log: DataFrame, identity: list[str] = MESSAGE_ID) -> DataFrame:
     """One row per (topic, partition, offset): repeated deliveries count once.
 
     Repeated deliveries are equal in every column, so keeping any one row per
     message id is exact, and hashing on the full id spreads a hot partition.
+    ``identity`` names other columns for logs whose offsets aren't unique.
     """
-    return log.dropDuplicates(MESSAGE_ID)
+    return log.dropDuplicates(identity)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:

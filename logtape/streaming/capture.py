@@ -1,159 +1,82 @@
 """Streaming capture: land or archive a log as it arrives, exactly once.
 
-Both jobs run as ``foreachBatch`` queries with a checkpoint. Every write of
-micro-batch ``n`` goes to folders keyed by ``n`` with dynamic partition
-overwrite, so a retried batch replaces its own output and nothing is written
-twice. Repeated deliveries are dropped against the message ids of earlier
-batches. The capture keeps each partition's pin and halt in a small state
-table, one snapshot per batch, so both survive restarts.
+Both jobs run as ``foreachBatch`` queries with a checkpoint. A topic partition
+delivers its messages in offset order, so the last offset of each is all that a batch
+has to know of earlier ones: what lies at or below it is a repeated delivery, or a
+batch that is run again after a failure. The cost of a batch doesn't grow with the log.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtape.operators import records as rec
 from logtape.plans import capture as cap
+from logtape.plans import growing_archive as grow
 from logtape.sources.log import MESSAGE_ID, RAW_COLUMNS, distinct_messages
-from logtape.sources.registry import collect_schemas, schemas_by_id
-from logtape.operators import wire
 
 PARTITION = rec.PARTITION
+REACHED = "topic string, partition int, read_offset bigint"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def _committed_batches(spark: SparkSession, folder: str, below: int) -> list[int]:
-    """Batch ids with a committed folder ``batch=<n>`` below ``below``."""
-    if not _exists(spark, folder):
-        return []
-    fs, p = _fs(spark, folder)
-    ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("batch="):
-            n = int(name.split("=", 1)[1])
-            if n < below:
-                ids.append(n)
-    return sorted(ids)
-
-
-def new_messages(spark: SparkSession, batch: DataFrame, seen_folder: str, batch_id: int) -> DataFrame:
-    """Messages of a micro-batch not delivered in an earlier batch, each once."""
-    fresh = distinct_messages(batch)
-    earlier = _committed_batches(spark, seen_folder, batch_id)
-    if earlier:
-        bounds = fresh.groupBy(*PARTITION).agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-        seen = (spark.read.parquet(seen_folder).where(F.col("batch") < batch_id).select(*MESSAGE_ID)
-                .join(bounds, PARTITION)
-                .where((F.col("offset") >= F.col("_lo")) & (F.col("offset") <= F.col("_hi")))
-                .select(*MESSAGE_ID))
-        fresh = fresh.join(seen, MESSAGE_ID, "left_anti")
-    return fresh
+def _start(stream: DataFrame, batch_job: Callable, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(batch_job).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    (df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(folder))
+def _reached_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """Each partition's last offset before a batch, as the latest earlier batch stored it."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = make(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [int(s.getPath().getParent().getName().split("=")[1]) for s in fs.globStatus(make(f"{folder}/batch=*/_SUCCESS")) or []]
+    earlier = [n for n in done if n < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], REACHED)
+    return spark.read.schema(REACHED).parquet(f"{folder}/batch={max(earlier)}")
 
 
 def land_log_stream(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
     """Land a raw log stream as a table with one row per message.
 
-    Returns the started query; rows land in ``folder/batch=<n>``.
+    Returns the started query; rows land in ``folder/messages/batch=<n>``. A batch that is
+    run again replaces its own rows.
     """
     spark = stream.sparkSession
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_messages(spark, batch.select(*RAW_COLUMNS), folder, batch_id)
-        _write_batch(fresh, folder, batch_id)
+        reached = _reached_before(spark, f"{folder}/reached", batch_id).checkpoint()
+        target = f"{folder}/messages/batch={batch_id}"
+        distinct_messages(grow.new_messages(batch.select(*RAW_COLUMNS), reached)).write.mode("overwrite").parquet(target)
+        latest = spark.read.schema(batch.select(*RAW_COLUMNS).schema).parquet(target).select(*PARTITION, F.col("offset").alias("read_offset"))
+        (latest.unionByName(reached).groupBy(*PARTITION).agg(F.max("read_offset").alias("read_offset"))
+         .write.mode("overwrite").parquet(f"{folder}/reached/batch={batch_id}"))
 
-    writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(stream, land, checkpoint, available_now)
 
 
-STATE_COLUMNS = "topic string, partition int, pinned_schema_id int, pinned_offset bigint, halted_at bigint"
+def landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that a stream has landed so far."""
+    return spark.read.parquet(f"{folder}/messages").select(*RAW_COLUMNS)
 
 
-def latest_state(spark: SparkSession, state_folder: str, below: int) -> DataFrame | None:
-    """The newest committed state snapshot written before batch ``below``."""
-    earlier = _committed_batches(spark, state_folder, below)
-    if not earlier:
-        return None
-    return spark.read.schema(STATE_COLUMNS + ", batch bigint").parquet(f"{state_folder}/batch={earlier[-1]}") \
-        .drop("batch")
-
-
-def next_state(state: DataFrame | None, pins: DataFrame, halts: DataFrame) -> DataFrame:
-    """The state after a batch: its pins and halts, and whatever was stored for partitions without new ones.
+def capture_stream(stream: DataFrame, registry: Callable[[], DataFrame], root: str, checkpoint: str,
+                   available_now: bool = True, identity: list[str] = MESSAGE_ID):
+    """Keep capturing a raw log stream into the archive under ``root``; returns the started query.
 
-    A partition that halted once stays halted, also after batches without
-    messages of its own.
+    Every micro-batch is a run of :func:`logtape.plans.growing_archive.capture_run`, so pins
+    and halts last, and batch captures may continue the same archive. ``registry`` is
+    called for each batch and gives the schemas registered by then.
     """
-    halts = halts.select(*PARTITION, "halted_at")
-    if state is not None:
-        halts = halts.unionByName(state.select(*PARTITION, "halted_at"))
-        kept = state.select(*PARTITION, "pinned_schema_id", "pinned_offset").join(pins.select(*PARTITION), PARTITION, "left_anti")
-        pins = pins.select(*PARTITION, "pinned_schema_id", "pinned_offset").unionByName(kept)
-    halts = halts.where("halted_at is not null").groupBy(*PARTITION).agg(F.min("halted_at").alias("halted_at"))
-    return (pins.join(halts, PARTITION, "full_outer")
-            .select(*PARTITION, "pinned_schema_id", "pinned_offset", "halted_at"))
-
-
-def capture_stream(stream: DataFrame, registry: DataFrame, root: str, checkpoint: str,
-                   available_now: bool = True):
-    """Capture a raw log stream into the native archive under ``root``.
-
-    Per micro-batch: drop messages seen before, decode, halt and pin with the
-    stored state, archive what passes to ``batch=<n>`` folders, and write the
-    batch's rejects, seen ids and a new state snapshot. Returns the query.
-    """
-    spark = stream.sparkSession
-    schemas = schemas_by_id(registry, "source")
-    texts = collect_schemas(schemas)
-    archive, seen, rejects_dir, state_dir = (f"{root}/archive", f"{root}/_seen", f"{root}/_rejects", f"{root}/_state")
-
     def capture(batch: DataFrame, batch_id: int) -> None:
-        raw = rec.exclude_internal_topics(batch.select(*RAW_COLUMNS))
-        fresh = new_messages(spark, raw, seen, batch_id).checkpoint()
-        state = latest_state(spark, state_dir, batch_id)
-        decoded = wire.decode_records(fresh, schemas, texts).checkpoint()
-        pins = halts = None
-        if state is not None:
-            pins = state.where(F.col("pinned_schema_id").isNotNull())
-            halts = state.where(F.col("halted_at").isNotNull())
-        c = cap.plan_capture(decoded, texts, stored_pins=pins, stored_halts=halts)
-        if c.archived.take(1):
-            cap.write_native_archive(c.archived, c.pins, texts, archive, batch_id=batch_id, spark=spark)
-        _write_batch(c.rejects.select(*cap.REJECT_COLUMNS), rejects_dir, batch_id)
-        _write_batch(fresh.select(*MESSAGE_ID), seen, batch_id)
-        new_halts = c.with_halts.select(*PARTITION, "halted_at").where(F.col("halted_at").isNotNull()).distinct()
-        _write_batch(next_state(state, c.pins, new_halts), state_dir, batch_id)
-
-    writer = stream.writeStream.foreachBatch(capture).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+        grow.capture_run(batch.select(*RAW_COLUMNS), registry(), root, identity)
+
+    return _start(stream, capture, checkpoint, available_now)
 
 
 def captured(spark: SparkSession, root: str) -> DataFrame:
     """The archive a streaming capture wrote, with each row's pinned schema."""
-    archive = cap.read_native_archive(spark, f"{root}/archive")
-    batches = _committed_batches(spark, f"{root}/_state", 1 << 62)
-    state = spark.read.schema(STATE_COLUMNS + ", batch bigint").parquet(f"{root}/_state/batch={batches[-1]}")
-    return (archive.join(state.select(*PARTITION, F.col("pinned_schema_id").alias("schema_id")), PARTITION, "left")
-            .select(*cap.ARCHIVED_COLUMNS))
-
-
-def capture_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/_rejects").select(*cap.REJECT_COLUMNS)
+    return grow.read_records(spark, root).select(*cap.ARCHIVED_COLUMNS)

@@ -6,7 +6,6 @@ import pyarrow as pa
 import pytest
 
 from logtape.functions.container import scan
-from logtape.streaming.capture import next_state
 from logtape.streaming.replay import replay_stream
 
 SCHEMA = json.dumps({"type": "record", "name": "R", "fields": [{"name": "key", "type": "string"}]})
@@ -41,16 +40,6 @@ def test_unreadable_files_are_told_apart():
     assert scan(container("null", PLAIN)[:-3]).state == "truncated"
 
 
-def test_a_halted_partition_stays_halted(spark):
-    state = spark.createDataFrame([("t", 0, 4, 0, 7), ("t", 1, 4, 0, None)],
-                                  "topic string, partition int, pinned_schema_id int, pinned_offset bigint, halted_at bigint")
-    pins = state.drop("halted_at")
-    halts = spark.createDataFrame([("t", 1, 9), ("u", 0, 2)], "topic string, partition int, halted_at bigint")
-    found = {(r.topic, r.partition): r.halted_at for r in next_state(state, pins, halts).collect()}
-    assert found == {("t", 0): 7, ("t", 1): 9, ("u", 0): 2}
-    assert {r.halted_at for r in next_state(state, pins, halts.limit(0)).collect()} == {7, None}
-
-
 def test_each_batch_of_a_replay_sends_its_own_slice(spark, tmp_path):
     schedule = spark.createDataFrame([(0, "a"), (5, "b"), (12, "c"), (95, "d")], "due_ms bigint, value string")
     sink, place = str(tmp_path / "sink"), str(tmp_path / "place")
