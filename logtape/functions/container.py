@@ -152,28 +152,3 @@ def scan(content: bytes | None) -> ContainerScan:
         index += 1
         pos = end + SYNC_SIZE
     return result
-
-
-def write_container(schema_json: str, records: list[bytes], sync: bytes = b"\x00" * 16,
-                    block_size: int = 100) -> bytes:
-    """Build an uncompressed container from encoded records; used to make test files."""
-    from logtape.functions.avro import write_long
-
-    out = bytearray(MAGIC)
-    meta = {"avro.schema": schema_json.encode("utf-8"), "avro.codec": b"null"}
-    write_long(out, len(meta))
-    for k, v in meta.items():
-        write_long(out, len(k.encode()))
-        out += k.encode()
-        write_long(out, len(v))
-        out += v
-    out.append(0)
-    out += sync
-    for start in range(0, len(records), block_size):
-        chunk = records[start:start + block_size]
-        body = b"".join(chunk)
-        write_long(out, len(chunk))
-        write_long(out, len(body))
-        out += body
-        out += sync
-    return bytes(out)

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtape.operators.records import partition_facts
+
 # Rows of one group in one range are at most this many, as offsets and
 # positions never repeat within a group.
 RANGE_WIDTH = 1 << 20
@@ -83,3 +85,34 @@ def ordinal(df: DataFrame, group: list[str], order: str, out: str = "position",
     return (inner.join(carried, keys, "left")
             .withColumn(out, (F.col("_before") + F.col("_rank_in")).cast("bigint"))
             .drop("_range", "_rank_in", "_before"))
+
+
+def latest_so_far(df: DataFrame, group: list[str], order: str, ts: str = "timestamp", out: str = "latest",
+                  range_width: int = RANGE_WIDTH) -> DataFrame:
+    """Add the largest ``ts`` of each row and those before it in its group.
+
+    As in :func:`pace`, windows run within ranges of ``order``, and each range starts from
+    the largest value of those before it.
+    """
+    keys = group + ["_range"]
+    ranged = df.withColumn("_range", F.floor(F.col(order) / F.lit(range_width)).cast("bigint"))
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(*keys).agg(F.max(ts).alias("_top")).withColumn("_before", F.max("_top").over(earlier)).drop("_top")
+    within = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranged.withColumn(out, F.max(ts).over(within)).join(carried, keys)
+            .withColumn(out, F.greatest(out, "_before")).drop("_range", "_before"))
+
+
+def line_up(df: DataFrame, group: list[str], order: list[str], out: str = "place") -> DataFrame:
+    """Number the rows of each group from 0 in ``order``, without gaps; group columns hold no nulls.
+
+    Rows are sorted over all tasks and numbered where they lie, and each stretch of a group
+    adds the rows of its earlier stretches. A group may span any number of tasks.
+    """
+    laid = (df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+            .withColumn("_stretch", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id()).checkpoint())
+    earlier = Window.partitionBy(*group).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (laid.groupBy(*group, "_stretch").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+                 .select(*group, "_stretch", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift")))
+    return (laid.join(partition_facts(stretches), [*group, "_stretch"])
+            .withColumn(out, F.col("_at") + F.col("_shift")).drop("_stretch", "_at", "_shift"))

@@ -279,44 +279,38 @@ def decode_typed(df: DataFrame, schemas: dict[int, str], reader_json: str,
 
 
 def encode_typed(value: Column, schema_json: str) -> Column:
-    """Encode a struct column in Avro binary under ``schema_json`` (no frame)."""
+    """Encode a struct column in Avro binary under ``schema_json`` (no frame); null stays null."""
     ship_package()
-    schema = avro.parse_schema(schema_json)
-    names = [f.name for f in schema.fields]
 
-    @F.pandas_udf(T.BinaryType())
-    def encode(values: pd.DataFrame) -> pd.Series:
-        writer = _writer(schema_json)
-        out = []
-        for row in values.itertuples(index=False):
-            record = dict(zip(values.columns, row))
-            if all(v is None for v in record.values()):
-                out.append(None)
-                continue
-            clean = {k: (None if isinstance(v, float) and pd.isna(v) and schema.fields[names.index(k)].schema.type == "union" else v)
-                     for k, v in record.items()}
-            out.append(avro.encode(writer, avro.from_spark_value(schema, clean)))
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf(T.BinaryType())
+    def encode(values: pa.Array) -> pa.Array:
+        schema, writer = _schema(schema_json), _writer(schema_json)
+        return pa.array([None if v is None else avro.encode(writer, avro.from_spark_value(schema, v)) for v in values.to_pylist()], pa.binary())
 
     return encode(value)
 
 
-def encode_string(text: Column) -> Column:
-    """An Avro string body: zig-zag varint length, then the UTF-8 bytes."""
+def body_under_pin(schemas: dict[int, str]):
+    """A UDF giving a framed value in Avro binary under another schema, its fields matched by name."""
     ship_package()
 
-    @F.pandas_udf(T.BinaryType())
-    def encode(values: pd.Series) -> pd.Series:
+    @F.arrow_udf(T.BinaryType())
+    def convert(value: pa.Array, value_id: pa.Array, pin: pa.Array) -> pa.Array:
         out = []
-        for v in values:
-            if v is None:
-                out.append(None)
-            else:
-                buf = bytearray()
-                raw = v.encode("utf-8")
-                avro.write_long(buf, len(raw))
-                buf += raw
-                out.append(bytes(buf))
-        return pd.Series(out, dtype=object)
-
-    return encode(text)
+        for body, written, wanted in zip(value.to_pylist(), value_id.to_pylist(), pin.to_pylist()):
+            resolved = _resolver(schemas[written], schemas[wanted], False)(read_body(schemas[written], body))
+            out.append(avro.encode(_writer(schemas[wanted]), resolved))
+        return pa.array(out, pa.binary())
+
+    return convert
+
+
+def encode_string(text: Column) -> Column:
+    """An Avro string body: the length in UTF-8 bytes as a zig-zag varint, then the bytes."""
+    twice = F.octet_length(text).cast("bigint") * 2
+    digits = []
+    for shift in range(0, 35, 7):
+        rest = F.shiftright(twice, shift)
+        digit = F.lpad(F.hex(rest.bitwiseAND(127) + F.when(rest > 127, 128).otherwise(0)), 2, "0")
+        digits.append(digit if shift == 0 else F.when(rest > 0, digit).otherwise(""))
+    return F.concat(F.unhex(F.concat(*digits)), text.cast("binary"))

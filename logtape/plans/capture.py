@@ -177,9 +177,14 @@ def read_native_values(spark: SparkSession, root: str, schema_json: str, folders
     return spark.read.format(AVRO).schema(schema).option("basePath", root).load(folders)
 
 
+def topic_folder(root: str, topic: str) -> str:
+    """The folder of one topic, escaped as Spark names it."""
+    return f"{root}/topic={_escape(topic)}"
+
+
 def partition_folder(root: str, topic: str, partition: int) -> str:
-    """The folder of one partition in the native layout, escaped as Spark names it."""
-    return f"{root}/topic={_escape(topic)}/partition={partition}"
+    """The folder of one partition in the native layout."""
+    return f"{topic_folder(root, topic)}/partition={partition}"
 
 
 def _escape(value: str) -> str:

@@ -321,3 +321,24 @@ def registry_latest_versions(spark: SparkSession, tables: str) -> DataFrame:
 def schema_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """Each registry id resolved to one schema, with the subjects sharing it."""
     return catalog(_registry(spark, tables))
+
+
+def capture_lag(progress: DataFrame) -> DataFrame:
+    """Per partition, how far its latest report trails the log end, since when, and the largest lag of any report.
+
+    ``behind_since`` is the first report after the last one without a lag. Reports that
+    got no answer about the log end don't count.
+    """
+    end = F.col("log_end_offset") - 1 - F.col("committed_offset")
+    reports = progress.where("log_end_offset is not null").withColumn("lag", F.greatest(end, F.lit(0)))
+    caught_up = reports.groupBy(*PARTITION).agg(F.max(F.when(F.col("lag") == 0, F.col("batch_id"))).alias("caught_up"))
+    behind = F.when(F.expr("caught_up is null or batch_id > caught_up"), F.col("batch_id"))
+    latest = [F.max_by(c, "batch_id").alias(c) for c in ("committed_offset", "log_end_offset", "lag")]
+    return (reports.join(rec.partition_facts(caught_up), PARTITION).groupBy(*PARTITION)
+            .agg(*latest, F.min_by("committed_at", behind).alias("behind_since"), F.max("lag").alias("max_lag"))
+            .select(*PARTITION, "committed_offset", "log_end_offset", "lag", "behind_since", "max_lag"))
+
+
+def capture_lag_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How far a running capture trails the log, per topic partition, and since when."""
+    return capture_lag(table(spark, tables, "capture_progress"))

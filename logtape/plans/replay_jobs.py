@@ -9,16 +9,15 @@ written to a Kafka-shaped sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtape.config import table, work_dir
 from logtape.operators import records as rec
-from logtape.operators import wire
 from logtape.operators.schedule import pace
-from logtape.operators.route import route_by_partition
+from logtape.plans import sending
 from logtape.sources import archive as arc
-from logtape.sources.registry import registry_rows, schema_info
+from logtape.sources.registry import registry_rows
 
 # The folder the archive listing was taken under; each folder below it is a capture.
 ARCHIVE_BASE = "/srv/logdump/"
@@ -44,44 +43,36 @@ def parse_dump_file_name(spark: SparkSession, tables: str) -> DataFrame:
     return arc.file_name_checks(_files(spark, tables)).select("path", "name", "topic", "partition")
 
 
-def _read(spark: SparkSession, tables: str, with_json: bool = False, with_bodies: bool = False):
-    return arc.read_archive(_files(spark, tables), ARCHIVE_BASE, with_json, with_bodies)
+def _read(spark: SparkSession, tables: str, *extras: str) -> arc.Archive:
+    return arc.read_archive(_files(spark, tables), ARCHIVE_BASE, *extras)
 
 
 def read_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Every record of every readable dump file, in file order, under the file's own schema."""
-    records, _ = _read(spark, tables)
-    return records.select("path", "topic", "partition", "position", "key", "timestamp")
-
-
-def _dump_blocks(spark: SparkSession, tables: str) -> DataFrame:
-    entries = arc.classify_entries(_files(spark, tables), ARCHIVE_BASE).where(F.col("status") == arc.DUMP)
-    return arc.scan_blocks(entries)
+    return _read(spark, tables).records.select("path", "topic", "partition", "position", "key", "timestamp")
 
 
 def archive_file_health(spark: SparkSession, tables: str) -> DataFrame:
-    """For every dump file: ok, empty, not a container, header only or truncated."""
-    return arc.archive_file_health(_dump_blocks(spark, tables))
+    """For every dump file: ok, empty, not a container, header only, truncated or with a bad record."""
+    return _read(spark, tables).files.select("path", "state", "records", "value_schema")
 
 
 def archive_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """Per capture folder: entries, dump files, readable files, records, bytes and topics."""
     entries = arc.classify_entries(_files(spark, tables), ARCHIVE_BASE)
-    health = arc.archive_file_health(arc.scan_blocks(entries.where(F.col("status") == arc.DUMP)))
-    readable = F.col("state").isin("ok", "header_only", "truncated")
+    health = _read(spark, tables).files.select("path", "state", "records")
     joined = entries.select("path", "root", "length", "status", "topic").join(health, "path", "left")
     is_dump = F.col("status") == arc.DUMP
     return (joined.groupBy("root")
             .agg(F.count("*").alias("entries"), F.count_if(is_dump).alias("dump_files"),
-                 F.count_if(is_dump & readable).alias("readable"),
-                 F.coalesce(F.sum(F.when(is_dump, F.col("records"))), F.lit(0)).cast("bigint").alias("records"),
+                 F.count_if(is_dump & F.col("state").isin(arc.READABLE)).alias("readable"),
+                 F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"),
                  F.sum("length").cast("bigint").alias("bytes"),
                  F.array_sort(F.collect_set(F.when(is_dump, F.col("topic")))).alias("topics")))
 
 
 def _schedule(spark: SparkSession, tables: str) -> DataFrame:
-    records, _ = _read(spark, tables)
-    return pace(records, ["path"], ["position"])
+    return pace(_read(spark, tables).records, ["path"], ["position"])
 
 
 def replay_schedule(spark: SparkSession, tables: str) -> DataFrame:
@@ -96,23 +87,14 @@ def record_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 def replay_plan(spark: SparkSession, tables: str) -> DataFrame:
     """Per dump file: records, replay duration, clock steps back, missing times, longest gap."""
-    entries = arc.classify_entries(_files(spark, tables), ARCHIVE_BASE).where(F.col("status") == arc.DUMP)
-    blocks = arc.scan_blocks(entries).checkpoint()
-    health = arc.archive_file_health(blocks)
-    sched = pace(arc.read_records(blocks), ["path"], ["position"])
-    per_file = (sched.groupBy("path")
-                .agg(F.count("*").alias("_records"), F.max("due_ms").alias("_duration"),
-                     F.count_if(F.col("timestamp") < F.col("prev_timestamp")).alias("_back"),
-                     F.count_if(F.col("timestamp") == -1).alias("_missing"),
-                     F.max("gap_ms").alias("_max_gap")))
-    joined = entries.select("path", "topic", "partition").join(health, "path", "left").join(per_file, "path", "left")
-    zero = F.lit(0).cast("bigint")
-    return joined.select(
-        "path", "topic", "partition",
-        F.coalesce("_records", zero).alias("records"), F.coalesce("_duration", zero).alias("duration_ms"),
-        F.coalesce("_back", zero).alias("backward_steps"), F.coalesce("_missing", zero).alias("missing_ts"),
-        F.coalesce("_max_gap", zero).alias("max_gap_ms"),
-        F.col("state").isin("ok", "header_only", "truncated").alias("readable"))
+    archive = _read(spark, tables)
+    per_file = (pace(archive.records, ["path"], ["position"]).groupBy("path")
+                .agg(F.max("due_ms").alias("duration_ms"), F.count_if(F.col("timestamp") < F.col("prev_timestamp")).alias("backward_steps"),
+                     F.count_if(F.col("timestamp") == -1).alias("missing_ts"), F.max("gap_ms").alias("max_gap_ms")))
+    return (archive.files.join(per_file, "path", "left")
+            .select("path", "topic", "partition", "records",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("duration_ms", "backward_steps", "missing_ts", "max_gap_ms")],
+                    F.col("state").isin(arc.READABLE).alias("readable")))
 
 
 def slice_plan(schedule: DataFrame, slice_ms: int = DAY_MS) -> DataFrame:
@@ -130,143 +112,40 @@ def replay_slice_plan(spark: SparkSession, tables: str, slice_ms: int = DAY_MS)
 
 def to_replay_records(spark: SparkSession, tables: str) -> DataFrame:
     """Archived records as outgoing messages bound to the file name's topic and partition."""
-    records, _ = _read(spark, tables, with_json=True)
-    return rec.to_replay_records(records)
+    return rec.to_replay_records(_read(spark, tables, "value_json").records)
 
 
 # ------------------------------------------------------------ target side
 
 
-def _used_schemas(blocks: DataFrame, entries: DataFrame) -> DataFrame:
-    """The (subject, schema) pairs a replay sends, from files with at least one record."""
-    files = (blocks.where(F.col("records") > 0).select("path", "value_schema_json").distinct()
-             .join(entries.select("path", "topic"), "path"))
-    keys = files.select(F.concat("topic", F.lit("-key")).alias("subject"), F.lit('"string"').alias("schema_json"))
-    values = files.select(F.concat("topic", F.lit("-value")).alias("subject"),
-                          F.col("value_schema_json").alias("schema_json"))
-    used = keys.unionByName(values).distinct()
-    info = schema_info("schema_json")
-    return (used.withColumn("normalized", info["normalized"]).withColumn("compact", info["compact"])
-            .dropDuplicates(["subject", "normalized"]))
-
-
-def register_schemas_plan(used: DataFrame, target: DataFrame) -> DataFrame:
-    """New registrations for the schemas a target subject does not hold yet.
-
-    An equal schema anywhere in the target (soft-deleted included) keeps its
-    id; other schemas get new ids above the target's highest, one per distinct
-    schema. Versions go above the subject's highest, deleted ones included.
-    """
-    norm = target.withColumn("normalized", schema_info("schema_json")["normalized"])
-    held = norm.where(~F.col("deleted")).select("subject", "normalized").distinct()
-    missing = used.join(held, ["subject", "normalized"], "left_anti")
-    known_ids = norm.groupBy("normalized").agg(F.min("schema_id").alias("known_id"))
-    top_id = norm.agg(F.coalesce(F.max("schema_id"), F.lit(0)).alias("top_id"))
-    top_version = norm.groupBy("subject").agg(F.max("version").alias("top_version"))
-    with_known = missing.join(known_ids, "normalized", "left")
-    fresh = (with_known.where(F.col("known_id").isNull()).select("normalized").distinct()
-             .withColumn("_n", F.row_number().over(Window.orderBy("normalized")))
-             .crossJoin(F.broadcast(top_id))
-             .select("normalized", (F.col("top_id") + F.col("_n")).cast("int").alias("new_id")))
-    versioned = (with_known.join(fresh, "normalized", "left").join(top_version, "subject", "left")
-                 .withColumn("_k", F.row_number().over(Window.partitionBy("subject").orderBy("compact"))))
-    return versioned.select(
-        "subject", F.col("compact").alias("schema_json"),
-        (F.coalesce(F.col("top_version"), F.lit(0)) + F.col("_k")).cast("int").alias("version"),
-        F.coalesce("known_id", "new_id").cast("int").alias("schema_id"),
-        F.col("known_id").isNotNull().alias("reused"),
-        "normalized")
-
-
-def subject_ids(used: DataFrame, target: DataFrame, registered: DataFrame) -> DataFrame:
-    """The target id each (subject, schema) is sent with: held versions, then new ones."""
-    norm = target.withColumn("normalized", schema_info("schema_json")["normalized"])
-    held = (norm.where(~F.col("deleted")).groupBy("subject", "normalized")
-            .agg(F.max_by("schema_id", "version").alias("schema_id")))
-    ids = held.unionByName(registered.select("subject", "normalized", "schema_id"))
-    return used.join(ids, ["subject", "normalized"], "left").select("subject", "normalized", "schema_id")
-
-
 def _target(spark: SparkSession, tables: str) -> DataFrame:
     return registry_rows(table(spark, tables, "schema_registry"), "target")
 
 
-def _replay_inputs(spark: SparkSession, tables: str):
-    files = _files(spark, tables)
-    entries = arc.classify_entries(files, ARCHIVE_BASE).where(F.col("status") == arc.DUMP)
-    blocks = arc.scan_blocks(entries).checkpoint()
-    used = _used_schemas(blocks, entries)
-    target = _target(spark, tables)
-    registered = register_schemas_plan(used, target)
-    return entries, blocks, used, target, registered
-
-
 def register_schemas(spark: SparkSession, tables: str) -> DataFrame:
     """Schemas the replay must register in the target registry before sending."""
-    _, _, _, _, registered = _replay_inputs(spark, tables)
-    return registered.drop("normalized")
-
-
-def _encoded(spark: SparkSession, tables: str, inputs=None) -> DataFrame:
-    entries, blocks, used, target, registered = inputs or _replay_inputs(spark, tables)
-    ids = subject_ids(used, target, registered)
-    file_schemas = (blocks.select("path", "value_schema_json").distinct()
-                    .withColumn("_vnorm", schema_info("value_schema_json")["normalized"]))
-    records = (arc.read_records(blocks, with_bodies=True)
-               .join(entries.select("path", "topic", "partition"), "path")
-               .join(file_schemas, "path"))
-    key_ids = ids.where(F.col("normalized") == '"string"').select(
-        F.col("subject").alias("_ksub"), F.col("schema_id").alias("key_schema_id"))
-    value_ids = ids.select(F.col("subject").alias("_vsub"), F.col("normalized").alias("_vnorm"),
-                           F.col("schema_id").alias("value_schema_id"))
-    joined = (records.withColumn("_ksub", F.concat("topic", F.lit("-key")))
-              .withColumn("_vsub", F.concat("topic", F.lit("-value")))
-              .join(F.broadcast(key_ids), "_ksub", "left").join(F.broadcast(value_ids), ["_vsub", "_vnorm"], "left"))
-    return (joined.withColumn("key_frame", wire.frame(F.col("key_schema_id"), F.col("key_body")))
-            .withColumn("value_frame", wire.frame(F.col("value_schema_id"), F.col("value_body"))))
+    sent = _read(spark, tables).files.where("records > 0").select("topic", F.col("value_schema_json").alias("schema_json"))
+    return sending.registrations(sending.used_schemas(sent).checkpoint(), _target(spark, tables)).drop("normalized")
 
 
 def encode_records(spark: SparkSession, tables: str) -> DataFrame:
     """Outgoing keys and values in the wire frame under the target registry's ids."""
-    return _encoded(spark, tables).select("path", "position", F.col("key_frame").alias("key"),
-                                          F.col("value_frame").alias("value"), "value_body")
-
-
-def write_sink(encoded: DataFrame, sink: str) -> None:
-    """Write messages to a Kafka-shaped sink table, one task per topic partition in file order."""
-    routed = route_by_partition(encoded, order="position").sortWithinPartitions("topic", "partition", "path", "position")
-    routed.select("topic", "partition", "key", "value").write.mode("errorifexists").parquet(sink)
+    archive = _read(spark, tables, "value_body")
+    return (sending.encode(archive.records, archive.schemas(), _target(spark, tables))
+            .select("path", "position", F.col("key_frame").alias("key"), F.col("value_frame").alias("value"), "value_body"))
 
 
 def publish(spark: SparkSession, tables: str) -> DataFrame:
     """Write the encoded messages to a sink table and read the sink back."""
-    encoded = _encoded(spark, tables).select("path", "position", "topic", "partition",
-                                             F.col("key_frame").alias("key"), F.col("value_frame").alias("value"))
-    sink = f"{work_dir(spark, 'publish')}/sink"
-    write_sink(encoded, sink)
-    return spark.read.parquet(sink)
-
-
-def publish_kafka(encoded: DataFrame, servers: str) -> None:
-    """Send messages with Spark's Kafka sink where the connector is installed.
-
-    ``partition`` is given, so the broker does not rehash the key, and no
-    timestamp column is sent, so the broker stamps each message itself.
-    """
-    (encoded.select("topic", "partition", "key", "value").write.format("kafka")
-     .option("kafka.bootstrap.servers", servers).save())
+    archive = _read(spark, tables, "value_body")
+    root = work_dir(spark, "publish")
+    sending.send(archive.records, archive.schemas(), _target(spark, tables), root, "path", "position")
+    return spark.read.parquet(f"{root}/sink")
 
 
 def replay_archive_to_log(spark: SparkSession, tables: str) -> DataFrame:
     """Replay every archived record to its topic and partition under the target registry."""
-    inputs = _replay_inputs(spark, tables)
-    registered = inputs[4]
-    root = work_dir(spark, "replay")
-    registered.drop("normalized").write.parquet(f"{root}/registered")
-    enc = _encoded(spark, tables, inputs)
-    sched = pace(enc, ["path"], ["position"])
-    sched = sched.checkpoint()
-    write_sink(sched.select("path", "position", "topic", "partition",
-                            F.col("key_frame").alias("key"), F.col("value_frame").alias("value")), f"{root}/sink")
-    return sched.select("path", "position", "topic", "partition", F.col("key_frame").alias("key"),
-                        "value_schema_id", "value_body", "due_ms")
+    archive = _read(spark, tables, "value_body")
+    paced = pace(archive.records, ["path"], ["position"])
+    sent = sending.send(paced, archive.schemas(), _target(spark, tables), work_dir(spark, "replay"), "path", "position")
+    return sent.select("path", "position", "topic", "partition", F.col("key_frame").alias("key"), "value_schema_id", "value_body", "due_ms")

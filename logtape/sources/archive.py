@@ -5,25 +5,29 @@ listed as ``path, modification_time, length, content`` rows as Spark's
 ``binaryFile`` source gives them. Names decide what is replayed and where;
 each file carries its own schema, so files are read one schema at a time.
 
-Reading happens in two passes. The first walks each file's block headers
-(cheap varint reads and sync checks) and emits one row per complete block.
-The blocks are then spread over tasks and decoded in parallel, so a file that
-holds a third of the archive does not become one long task.
+An archive is read once. Each file is cut into its blocks, a cheap walk over block
+headers. The blocks are then spread over tasks and decoded in parallel, so a file that
+holds a third of the archive does not become one long task. The records are stored
+together with what was found out about each file, for all later steps to read.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
+from dataclasses import dataclass
+from functools import lru_cache
 from typing import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from logtape.config import ship_package
 from logtape.functions import avro, container
 from logtape.functions.names import base_name, is_dump_file, parse_dump_file_name
+from logtape.operators.records import partition_facts
 
 DUMP = "dump"
 IGNORED = "ignored"
@@ -79,193 +83,142 @@ def file_name_checks(files: DataFrame) -> DataFrame:
                         parsed["topic"].alias("topic"), parsed["partition"].alias("partition"))
 
 
-# ---------------------------------------------------------------- scanning
+# ----------------------------------------------------------------- reading
 
-BLOCKS_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("state", T.StringType()),
-    T.StructField("schema_json", T.StringType()),
-    T.StructField("value_schema", T.StringType()),
-    T.StructField("value_schema_json", T.StringType()),
-    T.StructField("records", T.LongType()),
-    T.StructField("block_index", T.IntegerType()),
-    T.StructField("first_position", T.LongType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("data", T.BinaryType()),
-])
+# A file whose blocks are complete, but which holds a record that can't be read.
+BAD_RECORD = "bad_record"
+READABLE = [container.OK, container.HEADER_ONLY, container.TRUNCATED, BAD_RECORD]
 
+FILE = [("path", pa.string()), ("topic", pa.string()), ("partition", pa.int32())]
+BLOCKS = pa.schema([*FILE, ("state", pa.string()), ("schema_json", pa.string()), ("block", pa.int32()),
+                    ("first_position", pa.int64()), ("count", pa.int64()), ("data", pa.binary())])
+# Rows without a state are records. The others say that a file ends at ``position``, and why.
+ROWS = [*FILE, ("position", pa.int64()), ("state", pa.string()), ("value_schema", pa.string()), ("value_schema_json", pa.string()),
+        ("schema_key", pa.int64()), ("key", pa.string()), ("timestamp", pa.int64())]
+# What may be read of each value: the Avro JSON encoding, the Avro binary encoding, and a
+# digest that is equal exactly when values are, whatever order their maps are stored in.
+EXTRAS = {"value_json": pa.string(), "value_body": pa.binary(), "value_digest": pa.binary()}
+BATCH_ROWS = 10_000
 
-def _value_schema(schema_json: str | None):
-    """The full name and compact JSON of the envelope's ``value`` field type."""
-    if schema_json is None:
-        return None, None
-    try:
-        obj = json.loads(schema_json)
-        parsed = avro.parse_schema(schema_json)
-    except (avro.AvroError, ValueError, KeyError, TypeError):
-        return None, None
-    if parsed.type != "record":
-        return None, None
-    for f_obj, f in zip(obj.get("fields", []), parsed.fields):
-        if f.name == "value":
-            value_obj = f_obj["type"]
-            if isinstance(value_obj, dict) and f.schema.name and "namespace" not in value_obj \
-                    and "." not in value_obj.get("name", "") and "." in f.schema.name:
-                value_obj = dict(value_obj, namespace=f.schema.name.rsplit(".", 1)[0])
-            return f.schema.name, json.dumps(value_obj, separators=(",", ":"), ensure_ascii=False)
-    return None, None
-
-
-def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column(0).to_pylist()
-        contents = batch.column(1)
-        out = {f.name: [] for f in BLOCKS_SCHEMA.fields}
-        for i, path in enumerate(paths):
-            raw = contents[i].as_py()
-            result = container.scan(raw)
-            name, value_json = _value_schema(result.schema_json)
-            blocks = result.blocks or [None]
-            for b in blocks:
-                out["path"].append(path)
-                out["state"].append(result.state)
-                out["schema_json"].append(result.schema_json)
-                out["value_schema"].append(name)
-                out["value_schema_json"].append(value_json)
-                out["records"].append(result.records)
-                out["block_index"].append(None if b is None else b.index)
-                out["first_position"].append(None if b is None else b.first_position)
-                out["count"].append(None if b is None else b.count)
-                out["data"].append(None if b is None else b.data)
-            if len(out["path"]) >= 256:
-                yield pa.RecordBatch.from_pydict(out, schema=_ARROW_BLOCKS)
-                out = {f.name: [] for f in BLOCKS_SCHEMA.fields}
-        if out["path"]:
-            yield pa.RecordBatch.from_pydict(out, schema=_ARROW_BLOCKS)
-
-
-_ARROW_BLOCKS = pa.schema([
-    ("path", pa.string()), ("state", pa.string()), ("schema_json", pa.string()),
-    ("value_schema", pa.string()), ("value_schema_json", pa.string()), ("records", pa.int64()),
-    ("block_index", pa.int32()), ("first_position", pa.int64()), ("count", pa.int64()),
-    ("data", pa.binary()),
-])
-
-
-def scan_blocks(entries: DataFrame) -> DataFrame:
-    """Split each file (``path, content``) into rows of complete blocks.
-
-    Every file gives at least one row; a file without complete blocks gives
-    one with a null ``block_index``. ``state`` is the file's health:
-    ``empty``, ``not_container``, ``header_only``, ``unsupported_codec``,
-    ``truncated`` or ``ok``.
-    """
-    ship_package(entries.sparkSession)
-    return entries.select("path", "content").mapInArrow(_scan_batches, BLOCKS_SCHEMA)
 
+@dataclass
+class Archive:
+    """The records of an archive, and its dump files.
 
-def archive_file_health(blocks: DataFrame) -> DataFrame:
-    """Per file: health state, records in complete blocks and the value record's name."""
-    return (blocks.groupBy("path")
-            .agg(F.first("state").alias("state"), F.first("records").alias("records"),
-                 F.first("value_schema").alias("value_schema")))
-
+    ``records`` has ``path, topic, partition, position, key, timestamp, schema_key`` and the
+    extras asked for. ``files`` has ``path, topic, partition, state, records, value_schema,
+    value_schema_json, schema_key``, with one row for each dump file, readable or not.
+    """
 
-# ----------------------------------------------------------------- records
+    records: DataFrame
+    files: DataFrame
 
-RECORDS_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("position", T.LongType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("timestamp", T.LongType()),
-    T.StructField("value_json", T.StringType()),
-    T.StructField("key_body", T.BinaryType()),
-    T.StructField("value_body", T.BinaryType()),
-])
+    def schemas(self) -> DataFrame:
+        """The value schemas of all files with records: ``schema_key, schema_json``."""
+        return (self.files.where("records > 0").groupBy("schema_key").agg(F.min("value_schema_json").alias("schema_json")))
 
-_ARROW_RECORDS = pa.schema([
-    ("path", pa.string()), ("position", pa.int64()), ("key", pa.string()), ("timestamp", pa.int64()),
-    ("value_json", pa.string()), ("key_body", pa.binary()), ("value_body", pa.binary()),
-])
 
-_ENVELOPES: dict[str, tuple] = {}
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    chunk = []
+    for row in rows:
+        chunk.append(row)
+        if len(chunk) == BATCH_ROWS:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*chunk), schema.types)], schema=schema)
+            chunk = []
+    if chunk:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*chunk), schema.types)], schema=schema)
 
 
-def _envelope(schema_json: str):
-    if schema_json not in _ENVELOPES:
-        s = avro.parse_schema(schema_json)
-        names = [f.name for f in s.fields]
-        value = s.fields[names.index("value")].schema if "value" in names else None
-        _ENVELOPES[schema_json] = (avro.make_reader(s), names, value,
-                                   avro.make_writer(value) if value is not None else None)
-    return _ENVELOPES[schema_json]
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each file a row of its own and one for each complete block."""
+    for batch in batches:
+        for path, topic, partition, content in zip(*batch.columns):
+            found = container.scan(content.as_py())
+            names = path.as_py(), topic.as_py(), partition.as_py()
+            yield from _in_batches(iter([(*names, found.state, found.schema_json, -1, found.records, None, None)]), BLOCKS)
+            for b in found.blocks:
+                yield from _in_batches(iter([(*names, None, found.schema_json, b.index, b.first_position, b.count, b.data)]), BLOCKS)
 
 
-def _record_decoder(with_json: bool, with_bodies: bool):
-    string_writer = avro.make_writer(avro.Schema("string"))
+@lru_cache(maxsize=1000)
+def _value_schema(schema_json: str | None) -> tuple:
+    """The full name, compact JSON and key of the type of an envelope's ``value``."""
+    try:
+        fields = json.loads(schema_json)["fields"]
+        parsed = next(f.schema for f in avro.parse_schema(schema_json).fields if f.name == "value")
+        value = next(f["type"] for f in fields if f["name"] == "value")
+    except (avro.AvroError, ValueError, KeyError, TypeError, StopIteration):
+        return None, None, None
+    if isinstance(value, dict) and "." in (parsed.name or "") and "namespace" not in value and "." not in value.get("name", ""):
+        value = dict(value, namespace=parsed.name.rsplit(".", 1)[0])
+    text = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return parsed.name, text, int.from_bytes(hashlib.sha256(avro.normalized_json(text).encode()).digest()[:8], "big", signed=True)
+
+
+@lru_cache(maxsize=1000)
+def _envelope(schema_json: str) -> tuple:
+    """How an envelope is read: its reader, the places of its fields and how its value is written."""
+    schema = avro.parse_schema(schema_json)
+    places = {f.name: i for i, f in enumerate(schema.fields)}
+    value = schema.fields[places["value"]].schema if "value" in places else None
+    return avro.make_reader(schema), places, value, value and avro.make_writer(value)
+
+
+def _digest(schema: avro.Schema, value) -> bytes:
+    text = json.dumps(avro.to_json_value(schema, value), sort_keys=True, ensure_ascii=False)
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+
+
+def _decode_blocks(extras: tuple[str, ...], schema: pa.Schema):
+    make = {"value_json": lambda schema, writer, value: avro.to_json(schema, value),
+            "value_body": lambda schema, writer, value: avro.encode(writer, value),
+            "value_digest": lambda schema, writer, value: _digest(schema, value)}
+    makers = [make[name] for name in extras]
+    nothing = (None,) * len(extras)
+
+    def records(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for *names, state, schema_json, _, first, count, data in zip(*[column.to_pylist() for column in batch.columns]):
+            value_schema = _value_schema(schema_json)
+            if state is not None:
+                yield *names, first, state, *value_schema, None, None, *nothing
+                continue
+            reader, places, value_type, writer = _envelope(schema_json)
+            at = 0
+            for position in range(first, first + count):
+                try:
+                    fields, at = reader(data, at)
+                except (avro.AvroError, IndexError, OverflowError, RecursionError):
+                    yield *names, position, BAD_RECORD, *value_schema, None, None, *nothing
+                    break
+                key, timestamp, value = (fields[places[name]] if name in places else None for name in ("key", "timestamp", "value"))
+                made = [maker(value_type, writer, value) for maker in makers] if value_type else nothing
+                yield *names, position, None, None, None, value_schema[2], key, timestamp, *made
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-            out = {f.name: [] for f in RECORDS_SCHEMA.fields}
-            for i in range(batch.num_rows):
-                path = cols["path"][i].as_py()
-                schema_json = cols["schema_json"][i].as_py()
-                data = cols["data"][i].as_py()
-                first = cols["first_position"][i].as_py()
-                count = cols["count"][i].as_py()
-                reader, names, value_schema, value_writer = _envelope(schema_json)
-                ki = names.index("key") if "key" in names else None
-                ti = names.index("timestamp") if "timestamp" in names else None
-                vi = names.index("value") if "value" in names else None
-                pos = 0
-                for n in range(count):
-                    try:
-                        rec, pos = reader(data, pos)
-                    except (avro.AvroError, IndexError):
-                        break
-                    key = rec[ki] if ki is not None else None
-                    out["path"].append(path)
-                    out["position"].append(first + n)
-                    out["key"].append(key)
-                    out["timestamp"].append(rec[ti] if ti is not None else None)
-                    value = rec[vi] if vi is not None else None
-                    out["value_json"].append(avro.to_json(value_schema, value) if with_json and vi is not None else None)
-                    out["key_body"].append(avro.encode(string_writer, key) if with_bodies and isinstance(key, str) else None)
-                    out["value_body"].append(avro.encode(value_writer, value) if with_bodies and vi is not None else None)
-                if len(out["path"]) >= 10000:
-                    yield pa.RecordBatch.from_pydict(out, schema=_ARROW_RECORDS)
-                    out = {f.name: [] for f in RECORDS_SCHEMA.fields}
-            if out["path"]:
-                yield pa.RecordBatch.from_pydict(out, schema=_ARROW_RECORDS)
+            yield from _in_batches(records(batch), schema)
 
     return decode
 
 
-def read_records(blocks: DataFrame, with_json: bool = False, with_bodies: bool = False,
-                 num_tasks: int | None = None) -> DataFrame:
-    """Decode the records of complete blocks: ``path, position, key, timestamp`` and more.
-
-    Blocks are hashed over tasks by (path, block) first, so the blocks of one
-    large file decode in parallel. ``with_json`` adds the value in the Avro
-    JSON encoding; ``with_bodies`` adds key and value re-encoded in Avro binary.
-    """
-    ship_package(blocks.sparkSession)
-    good = blocks.where(F.col("block_index").isNotNull()).select("path", "schema_json", "block_index",
-                                                                 "first_position", "count", "data")
-    spread = good.repartition(num_tasks, "path", "block_index") if num_tasks else good.repartition("path", "block_index")
-    return spread.mapInArrow(_record_decoder(with_json, with_bodies), RECORDS_SCHEMA)
-
-
-def read_archive(files: DataFrame, base: str, with_json: bool = False, with_bodies: bool = False):
-    """Read every dump file of a listing under its own schema.
+def read_archive(files: DataFrame, base: str, *extras: str) -> Archive:
+    """Read every dump file of a listing, each under its own schema; ``extras`` names columns of EXTRAS.
 
-    Returns ``(records, blocks)``: the records with their file's topic and
-    partition, and the block scan (which also tells which files were
-    unreadable, without failing the job).
+    A file gives its records up to the first one that can't be read, or up to its first
+    incomplete block. What can't be read is said in ``files`` and fails no job.
     """
-    entries = classify_entries(files, base).where(F.col("status") == DUMP)
-    blocks = scan_blocks(entries)
-    records = read_records(blocks, with_json, with_bodies)
-    dest = entries.select("path", "topic", "partition")
-    return records.join(dest, "path"), blocks
+    ship_package(files.sparkSession)
+    entries = classify_entries(files, base).where(F.col("status") == DUMP).select("path", "topic", "partition", "content")
+    columns = pa.schema([*ROWS, *[(name, EXTRAS[name]) for name in extras]])
+    rows = (entries.mapInArrow(_split_files, from_arrow_schema(BLOCKS)).repartition("path", "block")
+            .mapInArrow(_decode_blocks(extras, columns), from_arrow_schema(columns)).checkpoint())
+    bad = F.col("state") == BAD_RECORD
+    found = (rows.where("state is not null").groupBy("path", "topic", "partition")
+             .agg(F.max(F.when(~bad, F.col("state"))).alias("state"), F.bool_or(bad).alias("ends_early"), F.min("position").alias("records"),
+                  *[F.max(c).alias(c) for c in ("value_schema", "value_schema_json", "schema_key")])
+             .withColumn("state", F.when(F.expr("state = 'ok' and ends_early"), BAD_RECORD).otherwise(F.col("state"))))
+    records = rows.where("state is null").drop("state", "value_schema", "value_schema_json")
+    early = partition_facts(found.where("ends_early").select("path", F.col("records").alias("end")))
+    if not early.isEmpty():
+        records = records.join(early, "path", "left").where("end is null or position < end").drop("end")
+    return Archive(records, found.drop("ends_early"))
