@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +20,10 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 12, 4
 # Words in a smaller share of the texts all weigh as much as one at this share.
 RAREST_SHARE = 0.05
-# Two texts at SIMILARITY agree in fewer samples with a probability of 0.05 %.
-LEAST_AGREEMENT = 29
-# Buckets up to this many texts are compared pair by pair, larger ones leader by leader.
-SMALL_BUCKET = 128
-# The same for the parts of larger buckets. They repeat each other's pairs, of which one of each is compared.
-SMALL_SHARED_BUCKET = 1024
+# A task compares up to about twice so many texts, and bytes of text, with each other.
+BLOCK, BLOCK_BYTES = 1024, 16 << 20
+# Size of the largest array that a comparison makes at once, in numbers.
+ARRAY = 4 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _QUANTILES = (np.arange(1 << 16) + 0.5) / (1 << 16)
@@ -60,11 +56,8 @@ class Idf:
         return np.where(self.words[at] == words, self.idf[at], rarest)
 
 
-def weighted_shingles(texts: pa.Array, idf: Idf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct shingles, their TF-IDF weights, and the position of the text, in its order.
-
-    A shingle weighs its number of occurrences times the mean IDF of its words.
-    """
+def counted_shingles(texts: pa.Array, idf: Idf) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct shingles, the mean IDF of their words, how often they occur, and the position of the text, in its order."""
     words, offsets = split_words(texts)
     shingles, runs = ngrams(words, offsets, SHINGLE_WORDS)
     owner = owners(runs)
@@ -78,7 +71,23 @@ def weighted_shingles(texts: pa.Array, idf: Idf) -> tuple[np.ndarray, np.ndarray
     counts, kept = np.diff(np.append(starts, len(keys))), order[starts]
     in_text = np.argsort(kept)
     kept = kept[in_text]
-    return shingles[kept], weight[kept] * counts[in_text], owner[kept]
+    return shingles[kept], weight[kept], counts[in_text], owner[kept]
+
+
+def weighted_shingles(texts: pa.Array, idf: Idf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct shingles, their TF-IDF weights, and the position of the text, in its order."""
+    shingles, weights, counts, owner = counted_shingles(texts, idf)
+    return shingles, weights * counts, owner
+
+
+def occurrences(texts: pa.Array, idf: Idf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`weighted_shingles`, but with an entry for each occurrence: a shingle's second one is another shingle.
+
+    The entries that two texts have in common then add up to the smaller weight of each shingle.
+    """
+    shingles, weights, counts, owner = counted_shingles(texts, idf)
+    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(shingles, counts) + number.astype(np.uint64)), np.repeat(weights, counts), np.repeat(owner, counts)
 
 
 def samples(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -123,7 +132,7 @@ def word_idf(texts: DataFrame) -> Idf:
 
 
 def sketches(texts: DataFrame, idf: Idf) -> DataFrame:
-    """Key, total weight and samples of each text that has words, equal texts once."""
+    """Key, bytes and samples of each text that has words, equal texts once."""
     shared = texts.sparkSession.sparkContext.broadcast(idf)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,110 +141,125 @@ def sketches(texts: DataFrame, idf: Idf) -> DataFrame:
             if len(shingles):
                 starts = np.flatnonzero(np.concatenate([[True], np.diff(owner) != 0]))
                 rows = samples(shingles, weights, starts)
+                at = owner[starts]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(batch.column("key").to_numpy()[owner[starts]]), pa.array(np.add.reduceat(weights, starts)),
-                     pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())],
-                    ["key", "weight", "samples"])
-
-    return (texts.select("key", "text").mapInArrow(sketch, "key long, weight double, samples array<int>")
-            .dropDuplicates(["key"]))
-
+                    [pa.array(batch.column(c).to_numpy()[at]) for c in ("key", "bytes")]
+                    + [pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())],
+                    ["key", "bytes", "samples"])
+
+    return (texts.select("key", "text", F.octet_length("text").cast("long").alias("bytes"))
+            .mapInArrow(sketch, "key long, bytes long, samples array<int>").dropDuplicates(["key"]))
+
+
+def similar_texts(features: np.ndarray, weights: np.ndarray, owner: np.ndarray, n: int, threshold: float) -> np.ndarray:
+    """Which of n texts are linked: a matrix that is true where the weighted Jaccard similarity reaches the threshold."""
+    total = np.bincount(owner, weights, n)
+    order = np.argsort(features)
+    features, weights, owner = features[order], weights[order], owner[order]
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(features) != 0]))
+    sizes = np.diff(np.append(starts, len(features)))
+    place = np.repeat(np.cumsum(sizes > 1) - 1, sizes)  # shingles of a single text have nothing in common
+    shared = np.repeat(sizes > 1, sizes)
+    place, root, owner = place[shared], np.sqrt(weights[shared]), owner[shared]
+    common, step = np.zeros((n, n)), max(1, ARRAY // n)
+    for low in range(0, int(place[-1]) + 1 if len(place) else 0, step):
+        first, last = np.searchsorted(place, [low, low + step])
+        has = np.zeros((n, min(step, int(place[-1]) + 1 - low)))
+        has[owner[first:last], place[first:last] - low] = root[first:last]
+        common += has @ has.T
+    return common >= threshold * (total[:, None] + total[None, :] - common) - 1e-6
+
+
+def lowest_linked(linked: np.ndarray) -> np.ndarray:
+    """For each text the position of the first one that a chain of links joins it to."""
+    lowest = np.arange(len(linked))
+    while True:
+        below = np.array([lowest[row].min(initial=at) for at, row in zip(lowest, linked)])
+        below = below[below]
+        if (below == lowest).all():
+            return lowest
+        lowest = below
 
-def similar(pairs: DataFrame, texts: DataFrame, idf: Idf, threshold: float) -> DataFrame:
-    """The pairs (a, b) of text keys whose weighted Jaccard similarity reaches the threshold.
 
-    Total weights too far apart, or samples that agree too rarely, rule a pair
-    out before its texts are fetched.
-    """
-    shared = pairs.sparkSession.sparkContext.broadcast(idf)
+def bands(samples: Column) -> list[Column]:
+    return [F.xxhash64(F.lit(k), F.slice(samples, k * BAND_ROWS + 1, BAND_ROWS)) for k in range(BANDS)]
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for wide in text_slices(batches, "text_a", 1 << 20):
-            for batch in text_slices(iter([wide]), "text_b", 1 << 20):
-                sides = [weighted_shingles(batch.column(c), shared.value) for c in ("text_a", "text_b")]
-                keys = [mix(shingles + owner.astype(np.uint64) * _ODD) for shingles, _, owner in sides]
-                _, at_a, at_b = np.intersect1d(*keys, assume_unique=True, return_indices=True)
-                (_, weight_a, owner_a), (_, weight_b, owner_b) = sides
-                n = batch.num_rows
-                common = np.bincount(owner_a[at_a], np.minimum(weight_a[at_a], weight_b[at_b]), n)
-                union = np.bincount(owner_a, weight_a, n) + np.bincount(owner_b, weight_b, n) - common
-                linked = pa.array(common >= threshold * union - 1e-9)
-                yield batch.select(["a", "b"]).filter(linked)
-
-    for c in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("key").alias(c), F.col("weight").alias(f"weight_{c}"), F.col("samples").alias(f"samples_{c}")), c)
-    agree = F.size(F.filter(F.zip_with("samples_a", "samples_b", lambda x, y: x == y), lambda same: same))
-    least, most = F.least("weight_a", "weight_b"), F.greatest("weight_a", "weight_b")
-    pairs = pairs.where((agree >= LEAST_AGREEMENT * threshold / SIMILARITY) & (least >= threshold * most - 1e-6)).select("a", "b")
-    one, other = (texts.select(F.col("key").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
+def in_groups(members: DataFrame) -> DataFrame:
+    """The groups of texts to compare: ``group, key``.
 
-def bands(samples: Column) -> list[Column]:
-    return [F.xxhash64(F.lit(k), F.slice(samples, k * BAND_ROWS + 1, BAND_ROWS)) for k in range(BANDS)]
+    ``members`` has ``bucket, key, bytes``. Of buckets with the same texts one is enough. A
+    bucket that is too large for one task is cut into blocks, and each pair of its blocks
+    becomes a group, so that any two of its texts still meet.
+    """
+    hashed = F.xxhash64("key")
+    buckets = (members.groupBy("bucket").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes"), F.bit_xor("key").alias("x"), F.bit_xor(hashed).alias("y"))
+               .where("texts > 1").groupBy("texts", "x", "y").agg(F.min("bucket").alias("bucket"), F.first("bytes").alias("bytes"))
+               .select("bucket", F.ceil(F.greatest(F.col("texts") / BLOCK, F.col("bytes") / BLOCK_BYTES)).cast("int").alias("blocks")))
+    own, other = F.pmod(F.xxhash64("key", "bucket"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = members.select("bucket", "key").join(buckets, "bucket")
+    pairs = (placed.where("blocks > 1").select("bucket", "key", own.alias("own"), other.alias("other"))
+             .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "key"))
+    return placed.where("blocks = 1").select(F.col("bucket").alias("group"), "key").unionByName(pairs)
 
 
-def bucket_parts(members: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """Cut buckets into overlapping parts, of which any two similar texts of a bucket share one.
+def links_in_groups(groups: DataFrame, idf: Idf, threshold: float) -> DataFrame:
+    """Compare all texts of each group, and link each to the first that a chain of similar texts joins it to.
 
-    A part's texts agree in so many samples of another band as two texts must
-    share in some band, whichever way their agreements are spread.
+    ``groups`` has ``group, key, text``. A group of n texts gives fewer than n links.
     """
-    outside = math.ceil(LEAST_AGREEMENT * threshold / SIMILARITY) - BAND_ROWS
-    shared = max(1, math.ceil(outside / (BANDS - 1)))
-    parts = F.array(*[
-        F.when(band != F.col("bucket"), F.xxhash64("bucket", F.lit(k), *[F.lit(i) for i in rows], *[F.col("samples")[k * BAND_ROWS + i] for i in rows]))
-        for k, band in enumerate(bands(F.col("samples"))) for rows in combinations(range(BAND_ROWS), shared)])
-    return (members.join(known.select("key", "samples"), "key").select(F.explode(parts).alias("bucket"), "key")
-            .where("bucket is not null"))
+    shared = groups.sparkSession.sparkContext.broadcast(idf)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches):
+            features, weights, owner = occurrences(batch.column("text"), shared.value)
+            group, key = batch.column("group").to_numpy(), batch.column("key").to_numpy()
+            starts = np.append(np.flatnonzero(np.concatenate([[True], np.diff(group) != 0])), len(group))
+            edges = np.searchsorted(owner, starts)
+            found = [key[:0]], [key[:0]]
+            for low, high, a, b in zip(starts, starts[1:], edges, edges[1:]):
+                lowest = lowest_linked(similar_texts(features[a:b], weights[a:b], owner[a:b] - low, high - low, threshold))
+                joined = np.flatnonzero(lowest != np.arange(high - low))
+                found[0].append(key[low + lowest[joined]])
+                found[1].append(key[low + joined])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in found], ["a", "b"])
+
+    return groups.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a long, b long")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted rows anew: each batch holds whole groups, and few bytes of text or a single group."""
+    rest: list[pa.RecordBatch] = []
+    for batch in text_slices(batches, size=1 << 20):
+        group = batch.column("group").to_numpy()
+        if rest and (rest[-1].column("group")[-1].as_py() != group[0] or group[0] != group[-1]):
+            cut = int(np.searchsorted(group, group[0], "right")) if rest[-1].column("group")[-1].as_py() == group[0] else 0
+            yield pa.Table.from_batches([*rest, batch.slice(0, cut)]).combine_chunks().to_batches()[0]
+            rest, batch, group = [], batch.slice(cut), group[cut:]
+        if not rest and len(group) and group[0] != group[-1]:
+            cut = int(np.searchsorted(group, group[-1]))
+            yield batch.slice(0, cut)
+            batch = batch.slice(cut)
+        if batch.num_rows:
+            rest.append(batch)
+    if rest:
+        yield pa.Table.from_batches(rest).combine_chunks().to_batches()[0]
 
 
 def text_classes(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Classes of different texts that a chain of links joins: key and class for texts with a link.
 
-    Texts that share a bucket are candidates. Each is first compared with the
-    smallest key it shares a bucket with, which settles most groups. What a
-    bucket then still holds of different classes is compared in rounds: all
-    pairs of a small bucket, and each text of a large one with the bucket's
-    smallest, which then leaves it. The rest of a large bucket is then cut into
-    parts by further samples, which sets apart texts that have only a passage
-    in common. So no round makes more than SMALL_SHARED_BUCKET pairs for each
-    text in a bucket or part, however large it is, and no pair that ``similar``
-    would link is left out.
+    Texts that share a bucket are compared inside a task, on their shingles, so no pairs are
+    ever listed: a bucket gives at most one link for each of its texts, and no pair that
+    reaches the threshold is left out.
     """
     idf = word_idf(texts)
-    known = cut_lineage(sketches(texts, idf))
-    members = known.select(F.explode(F.array(*bands(F.col("samples")))).alias("bucket"), "key")
-    first = members.groupBy("bucket").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader != last")
-    members = cut_lineage(members.join(first.drop("last"), "bucket"))
-    # Only texts with candidates are compared, each once however many copies it has.
-    known = known.join(members.select("key").distinct(), "key", "left_semi")
-    texts = cut_lineage(texts.join(known, "key").dropDuplicates(["key"]))
-    pairs = members.groupBy(F.col("key").alias("b")).agg(F.min("leader").alias("a")).where("a != b").select("a", "b")
-    links = cut_lineage(similar(pairs, texts, idf, threshold))
-    members, whole = members.drop("leader"), True
-    while True:
-        classes = components(links)
-        placed = (members.join(classes.withColumnRenamed("node", "key"), "key", "left")
-                  .select("bucket", "key", F.coalesce("component", "key").alias("class")))
-        place = F.struct("key", "class")
-        mixed = (placed.groupBy("bucket").agg(F.min(place).alias("leader"), F.count("*").alias("texts"),
-                                              F.min("class").alias("low"), F.max("class").alias("high"))
-                 .where("low != high").select("bucket", "leader", "texts"))
-        open_members = cut_lineage(placed.join(mixed, "bucket"))
-        if open_members.isEmpty():
-            return classes.select(F.col("node").alias("key"), F.col("component").alias("class"))
-        most = SMALL_BUCKET if whole else SMALL_SHARED_BUCKET
-        small = open_members.where(F.col("texts") <= most).select("bucket", "key", "class")
-        large = open_members.where(F.col("texts") > most)
-        within = (small.join(small.select("bucket", F.col("key").alias("other"), F.col("class").alias("other_class")), "bucket")
-                  .where("key < other and class != other_class").select(F.col("key").alias("a"), F.col("other").alias("b")))
-        led = large.where("class != leader.class").select(F.col("leader.key").alias("a"), F.col("key").alias("b"))
-        links = cut_lineage(links.union(similar(within.union(led).distinct(), texts, idf, threshold)))
-        members = large.where("key != leader.key").select("bucket", "key")
-        if whole:
-            members, whole = bucket_parts(members, known, threshold), False
-        members = cut_lineage(members)
+    known = sketches(texts, idf).select(F.explode(F.array(*bands(F.col("samples")))).alias("bucket"), "key", "bytes")
+    groups = cut_lineage(in_groups(cut_lineage(known)))
+    # Only texts with candidates are sent, each once however many copies it has.
+    texts = cut_lineage(texts.join(groups.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]))
+    classes = components(links_in_groups(groups.join(texts, "key").select("group", "key", "text"), idf, threshold))
+    return classes.select(F.col("node").alias("key"), F.col("component").alias("class"))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -257,8 +281,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     rows = cut_lineage(docs.select("doc_id", "key").join(classes, "key", "left")
                        .select("doc_id", "key", F.coalesce("class", "key").alias("class")))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
-    heads = rows.groupBy("class").agg(F.min(place).alias("head"), F.count("*").alias("copies"))
-    return (rows.join(heads, "class")
+    heads = cut_lineage(rows.groupBy("class").agg(F.min(place).alias("head"), F.count("*").alias("copies")))
+    # At most a thousand classes are so large; their rows stay where they are.
+    large = F.col("copies") > max(100, rows.count() // 1000)
+    of_large = F.broadcast(heads.where(large))
+    others = rows.join(of_large.select("class"), "class", "left_anti").join(heads.where(~large), "class")
+    return (rows.join(of_large, "class").unionByName(others)
             .select("doc_id", F.col("head.doc_id").alias("class_id"), "copies", (place == F.col("head")).alias("keep")))
 
 

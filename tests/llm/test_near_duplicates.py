@@ -107,7 +107,7 @@ def test_large_group_of_different_copies(rows):
 
 
 def test_pairs_of_large_buckets_need_no_second_bucket(rows, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 2)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2)
     docs = [(10_000 + i, made_up_text(20_000 + i, 100), None) for i in range(200)]
     # The first two texts of each seed are similar and share one bucket only, in which the third text is, too.
     seeds = (268, 734, 3306, 3316, 5655)
