@@ -19,8 +19,9 @@ BUCKETS = 1 << 20
 MAX_LABELLED = 100_000
 # Text whose features are taken at once; they need several times as much memory.
 SLICE_BYTES = 2 << 20
-# Standard errors by which a count must differ from chance before it says anything.
-CERTAINTY = 8.0
+# Standard errors by which a count must differ from chance before it says anything. At 2.5 a word
+# in a dozen documents already counts, and the chance finds among a text's words still cancel out.
+CERTAINTY = 2.5
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
