@@ -21,6 +21,8 @@ SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 32
 MAX_INDEX_BYTES = 256 << 20
+# Text that is searched at once; its table of passages and blocks of items needs many times as much memory.
+SLICE_BYTES = 2 << 20
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +55,7 @@ class BlockMaxIndex:
         term, item = postings // len(texts), postings % len(texts)
         listed = np.bincount(term, minlength=len(self.terms))
         idf = np.log1p((len(texts) - listed + 0.5) / (listed + 0.5))
-        weight = idf[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[item] / lengths.mean()))
+        weight = idf[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[item] / max(lengths.sum() / max(len(texts), 1), 1)))
         self.item, self.weight = item, weight / np.bincount(item, weight, len(texts))[item]
         self.block_keys, self.starts = np.unique(term * self.blocks + item // BLOCK_ITEMS, return_index=True)
         self.ends = np.append(self.starts[1:], len(item))
@@ -141,7 +143,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, score: float = MIN_SCORE, over
     index = docs.sparkSession.sparkContext.broadcast(build_index(items))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE_BYTES):
             found = index.value.leaks(batch.column("text"), score, overlap)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array([text for text, _ in found], pa.int64())),
@@ -160,7 +162,7 @@ def drop_leaking(docs: DataFrame, items: DataFrame, score: float = MIN_SCORE, ov
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep, start = np.ones(batch.num_rows, bool), 0
-            for part in text_slices(iter([batch.select(["text"])])):
+            for part in text_slices(iter([batch.select(["text"])]), size=SLICE_BYTES):
                 keep[[start + text for text, _ in index.value.leaks(part.column("text"), score, overlap)]] = False
                 start += part.num_rows
             yield batch.filter(pa.array(keep))
