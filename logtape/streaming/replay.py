@@ -43,11 +43,13 @@ def with_batches(sliced: DataFrame, slices_per_batch: int, skip_empty: bool) ->
 
 def replay_stream(spark: SparkSession, schedule: DataFrame, sink: str, checkpoint: str, slice_ms: int,
                   slices_per_batch: int = 1, interval: str = "0 seconds", max_batches: int | None = None,
-                  skip_empty: bool = True) -> int:
+                  skip_empty: bool = True, group: tuple[str, ...] = (), order: tuple[str, ...] = ()) -> int:
     """Release a schedule slice by slice into a sink table; returns the batches run.
 
     ``schedule`` needs ``due_ms``. It is stored once in folders by batch, so that
-    each micro-batch reads its own messages and no others.
+    each micro-batch reads its own messages and no others. Within a slice, messages that are
+    equal in the columns ``group`` (a topic partition) go out in ``order``, and a busy batch
+    is shared out among tasks by ``group``.
     Micro-batch ``n`` releases the ``n``-th group of ``k = slices_per_batch``
     slices (non-empty ones only unless ``skip_empty`` is false); with
     ``k = 1``, ``skip_empty=False`` and ``interval`` equal to the slice
@@ -57,14 +59,16 @@ def replay_stream(spark: SparkSession, schedule: DataFrame, sink: str, checkpoin
     """
     folder = work_dir(spark, "replay-schedule")
     batches = with_batches(with_slices(schedule, slice_ms), slices_per_batch, skip_empty)
-    batches.repartition("batch").write.partitionBy("batch").parquet(folder)
+    place = ["slice", *group, *order]
+    (batches.repartition("batch", *group).sortWithinPartitions("batch", *place)
+     .write.partitionBy("batch").parquet(folder))
     sliced = spark.read.schema(batches.schema).parquet(folder)
     last = sliced.agg(F.max("batch")).first()[0]
     done = {"batches": 0, "finished": last is None}
 
     def release(clock: DataFrame, batch_id: int) -> None:
         rows = sliced.where(F.col("batch") == F.lit(batch_id)).drop("batch")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.sortWithinPartitions(*place).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("slice").parquet(sink))
         done["batches"] += 1
         if last is None or batch_id >= last:
