@@ -6,62 +6,96 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtape.config import table
+from logtape.llm.common import broadcast_if_small, cut_lineage
 
 # Leading words that place a line in the tree below its word count.
 LEADING_WORDS = 2
-# A line of fewer words says too little: it recurs by chance.
-MIN_WORDS = 5
-# From this length on, a quarter of a line may vary between occurrences.
-MIN_VARIABLE_WORDS = 12
+# Fixed words that make a template telling; each one fewer doubles the documents that it must stand in.
+TELLING_WORDS = 4
 
 
-def template_keys(words: Column) -> Column:
-    """Digests of the templates that a line of generalised words fits.
+def general(text: Column) -> Column:
+    """Words with a digit are fields wherever they stand."""
+    return F.regexp_replace(text, r"[^ ]*[0-9][^ ]*", "<*>")
 
-    The tree's path is the word count and the leading words; below it stand the
-    remaining words, either all of them or, in longer lines, all but one
-    quarter, which is the template's variable field.
+
+def tree_lines(docs: DataFrame) -> DataFrame:
+    """The lines that share their leaf of the tree with another document's line.
+
+    A leaf is a word count with the leading words. ``line_id`` stands for the
+    line's wording, and ``varied`` says whether its leaf has several wordings.
     """
-    count = F.size(words)
-    rest = F.slice(words, LEADING_WORDS + 1, F.greatest(count, F.lit(1)))
-    path = F.xxhash64(count, F.slice(words, 1, LEADING_WORDS))
-    step = F.ceil((count - LEADING_WORDS) / 4).cast("int")
-    gaps = [F.xxhash64(path, F.lit(quarter), F.slice(rest, 1, step * quarter),
-                       F.slice(rest, step * (quarter + 1) + 1, F.greatest(count, F.lit(1))))
-            for quarter in range(4)]
-    return F.when(count >= MIN_VARIABLE_WORDS, F.array(F.xxhash64(path, F.lit(-1), rest), *gaps)).otherwise(
-        F.array(F.xxhash64(path, F.lit(-1), rest)))
+    lines = (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+             .withColumn("line", F.trim(F.regexp_replace("line", r"\s{2,}|[\t\r\f\x0B]", " "))).where("line != ''")
+             .withColumn("words", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
+             .withColumn("leaf", F.xxhash64("words", general(F.substring_index("line", " ", LEADING_WORDS)))))
+    wording = F.xxhash64("line")
+    leaves = (lines.groupBy("leaf").agg(F.min("row").alias("first"), F.max("row").alias("last"), (F.min(wording) != F.max(wording)).alias("varied"))
+              .where("first != last").select("leaf", "varied"))
+    return lines.join(leaves, "leaf").withColumn("line", general(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
+
+
+def line_templates(lines: DataFrame) -> DataFrame:
+    """The template of each line_id, and how many of the line's words are the template's own.
+
+    Lines of a leaf that have the same word before or after a position show
+    which words can stand there. The most frequent one then stands for all of
+    them, so that lines which differ in such fields get the same template. A
+    line that has less than half of its words in common with its template keeps
+    to its own wording.
+    """
+    words = F.split("line", " ")
+    beside = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), F.slice(words, 1, F.col("words") - 1)).alias("before"),
+                          F.slice(words, 2, F.col("words")).alias("after"))
+    tokens = (lines.select("line_id", "leaf", "words", F.posexplode(beside).alias("at", "token"))
+              .select("line_id", "leaf", "words", "at", F.xxhash64("token.word").alias("word"), "token.before", "token.after"))
+    places = tokens.select("line_id", "at", "word", F.explode(F.array(
+        F.xxhash64("leaf", "at", F.lit("before"), "before"), F.xxhash64("leaf", "at", F.lit("after"), "after"))).alias("place"))
+    usual = (places.groupBy("place", "word").agg(F.count("*").alias("lines"))
+             .groupBy("place").agg(F.max(F.struct("lines", "word")).alias("most"), F.sum("lines").alias("lines"), F.count("*").alias("choices"))
+             .where("choices > 1").select("place", "lines", F.col("most.word").alias("usual")))
+    part = lambda word: F.xxhash64("at", word)
+    changes = (places.join(usual, "place").groupBy("line_id", "at", "word").agg(F.max(F.struct("lines", "usual")).usual.alias("usual"))
+               .where("usual != word").groupBy("line_id")
+               .agg(F.bit_xor(part("word").bitwiseXOR(part("usual"))).alias("change"), F.count("*").alias("changed")))
+    return (tokens.groupBy("line_id", "words").agg(F.bit_xor(part("word")).alias("own")).join(changes, "line_id", "left")
+            .withColumn("changed", F.when(F.col("changed") * 2 <= F.col("words"), F.col("changed")).otherwise(0))
+            .select("line_id", F.when(F.col("changed") > 0, F.col("own").bitwiseXOR(F.col("change"))).otherwise(F.col("own")).alias("template"),
+                    (F.col("words") - F.col("changed")).alias("fixed")))
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 2) -> DataFrame:
     """Remove lines that fit a template found in ``min_documents`` documents or more.
 
-    Words with a digit count as variable fields. The first document with a
-    template, by doc_id and then by text, keeps its lines, so nothing is lost
-    from the corpus as a whole; repeats inside one document stay too. Returns
-    doc_id, the text without the dropped lines, and the numbers of lines and of
-    dropped lines, one row for each row of ``docs``. Other columns are ignored.
-    Rows equal in doc_id and text count as one document and are cleaned alike.
-    A null text stays null and an empty one empty, both without dropped lines;
-    a null doc_id comes after all others. Lines of fewer than MIN_WORDS words
-    are kept.
+    Lines are sorted into a tree by word count and leading words; within a leaf,
+    words that vary become fields of a template, as do words with a digit. A
+    template with fewer than TELLING_WORDS fixed words must stand in twice as
+    many documents for each missing one, as short lines recur by chance. The
+    first document with a template, by doc_id and then by text, keeps its lines,
+    so nothing is lost from the corpus as a whole; repeats inside one document
+    stay too.
+
+    Returns doc_id, the text without the dropped lines, and the numbers of lines
+    and of dropped lines, one row for each row of ``docs``. Other columns are
+    ignored. Rows equal in doc_id and text count as one document and are cleaned
+    alike. A null text stays null and an empty one empty, both without dropped
+    lines; a null doc_id comes after all others. Blank lines stay. Texts and
+    lines of any length are read whole.
     """
     docs = docs.select("doc_id", "text")
-    row = F.xxhash64("doc_id", "text")
-    words = F.split(F.regexp_replace(F.trim("line"), r"\S*[0-9]\S*", "<*>"), r"\s+")
-    lines = (docs.select("doc_id", row.alias("row"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .withColumn("words", words).where(F.size("words") >= MIN_WORDS)
-             .select("doc_id", "row", "at", F.explode(template_keys(F.col("words"))).alias("template")))
+    lines = cut_lineage(tree_lines(docs))
+    varied = line_templates(lines.where("varied").select("line_id", "leaf", "words", "line").dropDuplicates(["line_id"]))
+    found = (lines.where("varied").join(varied, "line_id").select("doc_id", "row", "at", "template", "fixed")
+             .union(lines.where("not varied").select("doc_id", "row", "at", "line_id", "words")))
+    found = cut_lineage(found)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
-    seen = lines.groupBy("template").agg(F.min(place).alias("first"), F.max(place).alias("last"),
-                                         *([F.approx_count_distinct("row").alias("documents")] if min_documents > 2 else []))
-    seen = seen.where("first != last")
-    if min_documents > 2:
-        seen = seen.where(F.col("documents") >= min_documents)
-    dropped = (lines.join(seen.select("template", F.col("first.row").alias("first")), "template")
-               .where("row != first").groupBy("row").agg(F.collect_set("at").alias("dropped")))
+    needed = min_documents * F.pow(F.lit(2), F.greatest(F.lit(0), TELLING_WORDS - F.col("fixed")))
+    seen = (found.groupBy("template", "doc_id", "row").agg(F.min("fixed").alias("fixed"))
+            .groupBy("template").agg(F.min(place).alias("first"), F.count("*").alias("documents"), F.min("fixed").alias("fixed"))
+            .where((F.col("documents") > 1) & (F.col("documents") >= needed)).select("template", F.col("first.row").alias("first")))
+    dropped = found.join(broadcast_if_small(seen), "template").where("row != first").groupBy("row").agg(F.collect_set("at").alias("dropped"))
     kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("dropped", at))
-    return (docs.withColumn("row", row).join(dropped, "row", "left")
+    return (docs.withColumn("row", F.xxhash64("doc_id", "text")).join(dropped, "row", "left")
             .select("doc_id", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
                     F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("lines"),
                     F.coalesce(F.size("dropped"), F.lit(0)).alias("dropped_lines")))
