@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +15,18 @@ from logtape.llm.common import broadcast_if_small, cut_lineage
 LEADING_WORDS = 2
 # Fixed words that make a template telling; each one fewer doubles the documents that it must stand in.
 TELLING_WORDS = 4
+BLANKS = " \t\r\f\x0B"
 
 
 def general(text: Column) -> Column:
     """Words with a digit are fields wherever they stand."""
-    return F.regexp_replace(text, r"[^ ]*[0-9][^ ]*", "<*>")
+    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, r"[^ ]*[0-9][^ ]*", "<*>")).otherwise(text)
+
+
+def single_spaced(line: Column) -> Column:
+    """Put one space for each run of blanks; most lines have no others, which a plain search tells faster than a pattern."""
+    uneven = reduce(or_, [F.contains(line, F.lit(blank)) for blank in ["  ", *BLANKS[1:]]])
+    return F.when(uneven, F.regexp_replace(line, f"[{BLANKS}]+", " ")).otherwise(line)
 
 
 def tree_lines(docs: DataFrame) -> DataFrame:
@@ -26,13 +36,13 @@ def tree_lines(docs: DataFrame) -> DataFrame:
     line's wording, and ``varied`` says whether its leaf has several wordings.
     """
     lines = (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .withColumn("line", F.trim(F.regexp_replace("line", r"\s{2,}|[\t\r\f\x0B]", " "))).where("line != ''")
-             .withColumn("words", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
+             .withColumn("line", F.trim("line", F.lit(BLANKS))).where("line != ''").withColumn("line", single_spaced(F.col("line")))
+             .withColumn("words", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
              .withColumn("leaf", F.xxhash64("words", general(F.substring_index("line", " ", LEADING_WORDS)))))
     wording = F.xxhash64("line")
     leaves = (lines.groupBy("leaf").agg(F.min("row").alias("first"), F.max("row").alias("last"), (F.min(wording) != F.max(wording)).alias("varied"))
               .where("first != last").select("leaf", "varied"))
-    return lines.join(leaves, "leaf").withColumn("line", general(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
+    return lines.join(broadcast_if_small(leaves), "leaf").withColumn("line", general(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
 
 
 def line_templates(lines: DataFrame) -> DataFrame:
@@ -41,8 +51,8 @@ def line_templates(lines: DataFrame) -> DataFrame:
     Lines of a leaf that have the same word before or after a position show
     which words can stand there. The most frequent one then stands for all of
     them, so that lines which differ in such fields get the same template. A
-    line that has less than half of its words in common with its template keeps
-    to its own wording.
+    line that has less than half of its words, or fewer than TELLING_WORDS, in
+    common with its template keeps to its own wording.
     """
     words = F.split("line", " ")
     beside = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), F.slice(words, 1, F.col("words") - 1)).alias("before"),
@@ -58,8 +68,9 @@ def line_templates(lines: DataFrame) -> DataFrame:
     changes = (places.join(usual, "place").groupBy("line_id", "at", "word").agg(F.max(F.struct("lines", "usual")).usual.alias("usual"))
                .where("usual != word").groupBy("line_id")
                .agg(F.bit_xor(part("word").bitwiseXOR(part("usual"))).alias("change"), F.count("*").alias("changed")))
+    alike = F.col("words") - F.col("changed") >= F.greatest(F.lit(TELLING_WORDS), F.col("words") / 2)
     return (tokens.groupBy("line_id", "words").agg(F.bit_xor(part("word")).alias("own")).join(changes, "line_id", "left")
-            .withColumn("changed", F.when(F.col("changed") * 2 <= F.col("words"), F.col("changed")).otherwise(0))
+            .withColumn("changed", F.when(alike, F.col("changed")).otherwise(0))
             .select("line_id", F.when(F.col("changed") > 0, F.col("own").bitwiseXOR(F.col("change"))).otherwise(F.col("own")).alias("template"),
                     (F.col("words") - F.col("changed")).alias("fixed")))
 

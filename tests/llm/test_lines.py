@@ -27,6 +27,8 @@ def test_unlike_lines_of_one_leaf_stay(rows):
     texts = ["The cat sat quietly under our old table", "The cat has eaten all of their fish", "The cat never came back from the woods",
              "The cat sleeps in a box of paper"]
     assert cleaned(rows, texts) == dict(enumerate(texts))
+    texts = [f"From there {a} {b}" for a, b in zip("abcdefghijklmnop", "qrstuvwxyzabcdef")]
+    assert cleaned(rows, texts) == dict(enumerate(texts))
 
 
 @pytest.mark.parametrize("line, documents", [("All rights reserved.", 4), ("Read more", 8), ("Menu", 16), ("four words stand here", 2)])
