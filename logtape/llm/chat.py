@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtape.config import table
@@ -13,6 +13,18 @@ START, END = "<|im_start|>", "<|im_end|>"
 PART_TURNS = 512
 
 
+def unmarked(text: Column) -> Column:
+    """Text in which a space breaks up whatever could be read as a marker."""
+    return F.replace(F.replace(text, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+
+
+def speaker_name(role: Column) -> Column:
+    """A name of one word for each role: all but letters, digits, dots and hyphens becomes its bytes in hexadecimal, a space "_"."""
+    coded = F.transform(F.split(role, ""), lambda c: F.when(c.rlike(r"^[\p{L}\p{N}.-]$"), c).when(c == " ", "_").otherwise(
+        F.concat(F.lit("%"), F.hex(F.encode(c, "UTF-8")), F.lit("%"))))
+    return F.when(role.rlike(r"^[\p{L}\p{N}.-]*$"), role).otherwise(F.array_join(coded, ""))
+
+
 def with_position(turns: DataFrame) -> DataFrame:
     """Add ``position``, a turn's place in its dialogue from 0 on, without bringing a dialogue into one task.
 
@@ -42,10 +54,12 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     ``part_turns`` turns gives a row for each so many of them.
     Turns that repeat in all four columns count once. A null role speaks as
     "unknown", a null text is empty, turns without number come first, and null
-    conv_ids form one dialogue. Markers inside a text are broken up by a space.
+    conv_ids form one dialogue. Markers inside a text are broken up by a space,
+    and names are written by speaker_name, so that neither can end a turn and no
+    two roles share a name. Texts of any length stay whole.
     Dialogues of system turns alone give no rows. Other columns are ignored.
     """
-    clean = F.replace(F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+    clean = unmarked(F.coalesce("text", F.lit("")))
     turns = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), clean.alias("text")).distinct()
     turns = with_position(turns).withColumn("part", F.floor(F.col("position") / part_turns))
     said = F.array_sort(F.collect_list(F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), "role", "text")))
@@ -53,7 +67,7 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     speakers = turns.where("role != 'system'").select(F.col("conv_id").alias("of"), F.col("role").alias("participant")).distinct()
     own = lambda t: t.role == F.col("participant")
     head = lambda t: F.when(own(t), F.lit(f"{START}assistant\n")).when(t.role == "system", F.lit(f"{START}system\n")).otherwise(
-        F.concat(F.lit(f"{START}user name="), F.regexp_replace(t.role, r"\s+", "_"), F.lit("\n")))
+        F.concat(F.lit(f"{START}user name="), speaker_name(t.role), F.lit("\n")))
     pieces = F.transform("turns", lambda t: F.struct(head(t).alias("head"), F.concat(t.text, F.lit(END)).alias("body"), own(t).alias("own")))
     text = F.array_join(F.transform("pieces", lambda p: F.concat(p.head, p.body, F.lit("\n"))), "")
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("mask"))

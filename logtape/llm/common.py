@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-import tempfile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtape.config import work_dir
+
 # A run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -16,8 +17,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Store a step in the cluster's checkpoint folder, where a lost executor can't take it along."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        named = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(work_dir(df.sparkSession, "checkpoints"))
     return df.checkpoint()
 
 

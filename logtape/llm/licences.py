@@ -15,6 +15,7 @@ EQUIVALENT_SPELLINGS = {
     "authorisation": "authorization", "authorised": "authorized", "calibre": "caliber",
     "cancelled": "canceled", "capitalisations": "capitalizations", "catalogue": "catalog",
     "categorise": "categorize", "centre": "center", "copyright holder": "copyright owner",
+    "copyright holders": "copyright owner", "copyright owners": "copyright owner",
     "emphasised": "emphasized", "favour": "favor", "favourite": "favorite",
     "fulfil": "fulfill", "fulfilment": "fulfillment", "initialise": "initialize",
     "judgement": "judgment", "labelling": "labeling", "labour": "labor",
