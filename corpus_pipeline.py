@@ -12,7 +12,8 @@ from logtape.llm.near_duplicates import near_duplicate_classes
 from logtape.llm.quality import resample
 from logtape.llm.sharding import shard_documents
 
-ROW = "row_hash"
+# A name that no input column can have, as the stages join on it.
+ROW = "corpus pipeline: row hash"
 
 
 def with_row(docs: DataFrame) -> DataFrame:
