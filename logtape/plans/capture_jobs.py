@@ -228,15 +228,13 @@ def resume_capture_plan(spark: SparkSession, tables: str) -> DataFrame:
 PROFILE_COLUMNS = ["user_id", "display_name", "email", "locale", "attrs"]
 
 
-def _topic_decoded(spark: SparkSession, tables: str, topic: str) -> tuple[DataFrame, dict, str]:
+def _topic_decoded(log: DataFrame, registry: DataFrame, topic: str) -> tuple[DataFrame, dict, str]:
     """A topic's decoded messages without errors, and the reader schema for its values.
 
     The reader is the subject's current value schema in the source registry,
     as a consumer looks it up; older versions resolve to it by field name.
     """
-    registry = _registry(spark, tables)
-    log = _log(spark, tables).where(F.col("topic") == topic)
-    decoded, texts = cap.decode_log(log, registry)
+    decoded, texts = cap.decode_log(log.where(F.col("topic") == topic), registry)
     latest = (registry_latest_versions(registry.where(F.col("registry") == "source"))
               .where(F.col("subject") == f"{topic}-value").first())
     if latest is None or latest["schema_id"] is None:
@@ -244,18 +242,23 @@ def _topic_decoded(spark: SparkSession, tables: str, topic: str) -> tuple[DataFr
     return decoded.where(F.col("error").isNull()), texts, texts[latest["schema_id"]]
 
 
-def decode_user_profiles(spark: SparkSession, tables: str) -> DataFrame:
-    """The compacted user-profiles topic as typed rows, tombstones kept as deletions."""
-    decoded, texts, reader = _topic_decoded(spark, tables, "user-profiles")
+def user_profiles(log: DataFrame, registry: DataFrame) -> DataFrame:
+    """The profiles in a log as typed rows, tombstones kept as deletions."""
+    decoded, texts, reader = _topic_decoded(log, registry, "user-profiles")
     typed = wire.decode_typed(decoded, texts, reader)
     return typed.where(F.col("value_bytes").isNull() | F.col("value_ok")).select(
         "partition", "offset", "timestamp", "key", F.col("value_bytes").isNull().alias("tombstone"),
         *[F.col(f"value.{c}").alias(c) for c in PROFILE_COLUMNS])
 
 
+def decode_user_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """The compacted user-profiles topic as typed rows, tombstones kept as deletions."""
+    return user_profiles(_log(spark, tables), _registry(spark, tables))
+
+
 def decode_device_readings(spark: SparkSession, tables: str) -> DataFrame:
     """The device-readings topic as typed Reading rows; values that do not resolve are left out."""
-    decoded, texts, reader = _topic_decoded(spark, tables, "device-readings")
+    decoded, texts, reader = _topic_decoded(_log(spark, tables), _registry(spark, tables), "device-readings")
     rows = decoded.where(F.col("value_bytes").isNotNull())
     typed = wire.decode_typed(rows, texts, reader)
     return typed.where(F.col("value_ok")).select(
@@ -265,7 +268,7 @@ def decode_device_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 def decode_order_events(spark: SparkSession, tables: str) -> DataFrame:
     """The order-events topic as typed rows, fields matched by name across both versions."""
-    decoded, texts, reader = _topic_decoded(spark, tables, "order-events")
+    decoded, texts, reader = _topic_decoded(_log(spark, tables), _registry(spark, tables), "order-events")
     rows = decoded.where(F.col("value_bytes").isNotNull())
     typed = wire.decode_typed(rows, texts, reader)
     return typed.where(F.col("value_ok")).select(
