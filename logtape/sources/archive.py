@@ -201,17 +201,23 @@ def _decode_blocks(extras: tuple[str, ...], schema: pa.Schema):
     return decode
 
 
-def read_archive(files: DataFrame, base: str, *extras: str) -> Archive:
+def read_archive(files: DataFrame, base: str, *extras: str, folder: str | None = None) -> Archive:
     """Read every dump file of a listing, each under its own schema; ``extras`` names columns of EXTRAS.
 
     A file gives its records up to the first one that can't be read, or up to its first
-    incomplete block. What can't be read is said in ``files`` and fails no job.
+    incomplete block. What can't be read is said in ``files`` and fails no job. The records
+    are stored in the checkpoint folder, or in a new ``folder`` that the caller can remove.
     """
     ship_package(files.sparkSession)
     entries = classify_entries(files, base).where(F.col("status") == DUMP).select("path", "topic", "partition", "content")
     columns = pa.schema([*ROWS, *[(name, EXTRAS[name]) for name in extras]])
     rows = (entries.mapInArrow(_split_files, from_arrow_schema(BLOCKS)).repartition("path", "block")
-            .mapInArrow(_decode_blocks(extras, columns), from_arrow_schema(columns)).checkpoint())
+            .mapInArrow(_decode_blocks(extras, columns), from_arrow_schema(columns)))
+    if folder:
+        rows.write.parquet(folder)
+        rows = files.sparkSession.read.parquet(folder)
+    else:
+        rows = rows.checkpoint()
     bad = F.col("state") == BAD_RECORD
     found = (rows.where("state is not null").groupBy("path", "topic", "partition")
              .agg(F.max(F.when(~bad, F.col("state"))).alias("state"), F.bool_or(bad).alias("ends_early"), F.min("position").alias("records"),
