@@ -22,6 +22,7 @@ from logtape.functions import avro
 from logtape.operators import records as rec
 from logtape.operators import wire
 from logtape.operators.schedule import RANGE_WIDTH
+from logtape.sources.hidden import link_hidden_files
 from logtape.sources.log import MESSAGE_ID, RAW_COLUMNS, distinct_messages
 from logtape.sources.registry import collect_schemas, schemas_by_id
 
@@ -286,9 +287,11 @@ def read_flat_files(spark: SparkSession, root: str, pattern: str = "*.dump", sch
     each split in read order and adds the rows of the file's earlier splits,
     so a large file is read by many tasks and still numbered exactly.
     """
-    reader = spark.read.format(AVRO).option("pathGlobFilter", pattern)
-    df = (reader.schema(schema) if schema else reader).load(root)
-    scanned = scan_with_order(df).withColumn("file_name", F.col("_metadata.file_name"))
+    links = link_hidden_files(spark, root)
+    reader = spark.read.format(AVRO).option("pathGlobFilter", pattern).options(**links.options)
+    df = (reader.schema(schema) if schema else reader).load([root, *links.paths])
+    scanned = scan_with_order(df).withColumn("_file", links.true_path(F.col("_file")))
+    scanned = scanned.withColumn("file_name", F.url_decode(F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B"))))
     w = Window.partitionBy("_file", "_split").orderBy("_seq")
     numbered = scanned.withColumn("_in_split", F.row_number().over(w) - 1)
     sizes = scanned.groupBy("_file", "_split").agg(F.count("*").alias("_n"))

@@ -28,6 +28,7 @@ from logtape.config import ship_package
 from logtape.functions import avro, container
 from logtape.functions.names import base_name, is_dump_file, parse_dump_file_name
 from logtape.operators.records import partition_facts
+from logtape.sources.hidden import link_hidden_files
 
 DUMP = "dump"
 IGNORED = "ignored"
@@ -35,9 +36,10 @@ IGNORED = "ignored"
 
 def read_archive_listing(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """List a folder of dump files as ``path, modification_time, length, content``."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
-            .load(folder).select("path", "modificationTime", "length", "content")
-            .withColumnRenamed("modificationTime", "modification_time"))
+    links = link_hidden_files(spark, folder)
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).options(**links.options)
+            .load([folder, *links.paths])
+            .select(links.true_path(F.col("path")).alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content"))
 
 
 def with_entry_names(files: DataFrame, base: str) -> DataFrame:

@@ -22,7 +22,7 @@ def archive(tmp_path):
         "c/visits-2.dump": dump(VISIT, [visit("x", "ann", 1), visit("ann", None, 1)]),
         "d/visits-0.dump": dump(VISIT, [visit("ann", None, 7), visit("b", None, 8), BAD, visit("b", "ann", 9)]),
         "d/numbers é-0.dump": dump(NUMBERED, [entry("7", long(7) + b"\x00", -1), entry("ann", long(7) + b"\x00", 5)]),
-        "d/none-0.dump": dump(VISIT), "d/junk-0.dump": b"junk", "d/notes.txt": b"ann",
+        "c/_more-0.dump": dump(VISIT, [visit("ann", None, 1), visit("b", None, 2)]), "d/none-0.dump": dump(VISIT), "d/junk-0.dump": b"junk", "d/notes.txt": b"ann",
     }
     for name, content in files.items():
         path = tmp_path / "archive" / name
@@ -48,13 +48,13 @@ def test_listed_users_go_and_all_else_stays(spark, tmp_path, archive):
     before = contents(spark, tmp_path)
     found = erase(spark, tmp_path, ["ann", "ann", None, "7", "nobody"], "one")
     assert {name.replace("%20", " "): row for name, row in found.items()} == {
-        "c/visits-0.dump": (2, 2, True), "c/visits-1.dump": (1, 0, False), "c/visits-2.dump": (0, 2, True),
+        "c/_more-0.dump": (1, 1, True), "c/visits-0.dump": (2, 2, True), "c/visits-1.dump": (1, 0, False), "c/visits-2.dump": (0, 2, True),
         "d/visits-0.dump": (1, 1, True), "d/numbers é-0.dump": (0, 2, True), "d/none-0.dump": (0, 0, False)}
-    kept = [("c/visits-0.dump", 1), ("c/visits-0.dump", 3), ("c/visits-1.dump", 0), ("d/visits-0.dump", 1)]
+    kept = [("c/_more-0.dump", 1), ("c/visits-0.dump", 1), ("c/visits-0.dump", 3), ("c/visits-1.dump", 0), ("d/visits-0.dump", 1)]
     expected = [row for row in before if row[:2] in kept]
     after = contents(spark, tmp_path)
     assert [(r[0], *r[2:]) for r in after] == [(r[0], *r[2:]) for r in expected]
-    assert [r[1] for r in after] == [0, 1, 0, 0]
+    assert [r[1] for r in after] == [0, 0, 1, 0, 0]
     folder = tmp_path / "archive"
     for name in "c/visits-1.dump", "d/none-0.dump", "d/junk-0.dump", "d/notes.txt":
         assert (folder / name).read_bytes() == archive[name]
