@@ -54,7 +54,8 @@ def test_copies_hold_pseudonyms_and_are_equal_otherwise(spark, tmp_path):
     assert first[4] is None and second[3] is None and not {"ann", "Ann", "", "a@b", "ann "} & {*first, *second, *third}
     assert copy("two", "s") == [other, first, second, third] and copy("three", "other")[1][0] != ann
     made = read_archive(read_archive_listing(spark, str(tmp_path / "one" / "files")), f"file:{tmp_path}/one/files", "value_json").records
-    assert sorted((r.topic, r.partition, r.position, r.timestamp) for r in made.collect()) == [("user-profiles", 0, 0, 5)] * 2 + [("user-profiles", 0, 1, 5)]
+    assert sorted((r.topic, r.partition, r.position, r.timestamp) for r in made.collect()) == [
+        ("_other", 3, 0, 5), *[("user-profiles", 0, 0, 5)] * 2, ("user-profiles", 0, 1, 5)]
     assert all('"locale":"de"' in r.value_json for r in made.collect())
     assert (tmp_path / "one/files/c/_other-3.dump").exists()
 
