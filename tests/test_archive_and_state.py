@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from logtape.functions.container import scan
+from logtape.sources.archive import BATCH_FILES, small_batches
 from logtape.streaming.replay import replay_stream
 
 SCHEMA = json.dumps({"type": "record", "name": "R", "fields": [{"name": "key", "type": "string"}]})
@@ -45,3 +46,12 @@ def test_each_batch_of_a_replay_sends_its_own_slice(spark, tmp_path):
     sink, place = str(tmp_path / "sink"), str(tmp_path / "place")
     assert replay_stream(spark, schedule, sink, place, slice_ms=10) == 3
     assert {(r.slice, r.value) for r in spark.read.parquet(sink).collect()} == {(0, "a"), (0, "b"), (1, "c"), (9, "d")}
+
+
+def test_few_files_reach_a_python_function_at_once(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"rows": [batch.num_rows]}) for batch in batches)
+    with small_batches(spark):
+        rows = [r.rows for r in spark.range(0, 100, 1, 1).mapInArrow(sizes, "rows long").collect()]
+    assert sum(rows) == 100 and max(rows) <= BATCH_FILES
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
