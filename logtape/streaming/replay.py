@@ -25,6 +25,8 @@ from pyspark.sql.window import Window
 
 # A slice with more messages than this is written as several files.
 FILE_ROWS = 500_000
+# Writes checkpoints through Hadoop's FileSystem. Spark's default way more than doubles the time of a small micro-batch on local disks.
+CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def with_slices(schedule: DataFrame, slice_ms: int) -> DataFrame:
@@ -78,6 +80,13 @@ def release_batch(spark: SparkSession, folder: str, batch: int, sink: str, slice
         move_folder(spark, f"{folder}/batch={batch}/{name}", f"{sink}/{name}")
 
 
+def clock(spark: SparkSession) -> DataFrame:
+    """A stream of one row for each micro-batch, in a session of its own, as the way to write checkpoints is set for this query only."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.checkpointFileManagerClass", CHECKPOINT_FILES)
+    return session.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
 def replay_stream(spark: SparkSession, schedule: DataFrame, sink: str, checkpoint: str, slice_ms: int,
                   slices_per_batch: int = 1, interval: str = "0 seconds", max_batches: int | None = None,
                   skip_empty: bool = True, group: tuple[str, ...] = (), order: tuple[str, ...] = (),
@@ -101,7 +110,7 @@ def replay_stream(spark: SparkSession, schedule: DataFrame, sink: str, checkpoin
     last = stage_batches(batches, folder, ["batch", "slice"] if slice_folders else ["batch"], group, order)
     done = {"batches": 0, "finished": last is None}
 
-    def release(clock: DataFrame, batch_id: int) -> None:
+    def release(_: DataFrame, batch_id: int) -> None:
         release_batch(spark, folder, batch_id, sink, slice_folders)
         done["batches"] += 1
         if batch_id >= last:
@@ -109,8 +118,7 @@ def replay_stream(spark: SparkSession, schedule: DataFrame, sink: str, checkpoin
 
     if done["finished"]:
         return 0
-    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    query = (clock.writeStream.foreachBatch(release).option("checkpointLocation", checkpoint)
+    query = (clock(spark).writeStream.foreachBatch(release).option("checkpointLocation", checkpoint)
              .trigger(processingTime=interval).start())
     try:
         while not done["finished"] and (max_batches is None or done["batches"] < max_batches):

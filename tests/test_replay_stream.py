@@ -1,6 +1,6 @@
 """A sliced replay of a small made-up schedule."""
 
-from logtape.streaming.replay import replay_stream
+from logtape.streaming.replay import CHECKPOINT_FILES, clock, replay_stream
 
 
 def test_slices_keep_each_partitions_order(spark, tmp_path):
@@ -31,3 +31,9 @@ def test_batches_of_many_sparse_slices_go_out_as_one_folder(spark, tmp_path):
     assert [(r.slice, r.partition, r.offset) for r in sent] == sorted((due // 1000, p, o) for _, p, o, due in rows)
     replay_stream(spark, schedule, sink, str(tmp_path / "new"), 1000, **options)
     assert spark.read.parquet(sink).count() == len(rows)
+
+
+def test_only_the_replay_itself_writes_its_checkpoints_the_quick_way(spark):
+    setting = "spark.sql.streaming.checkpointFileManagerClass"
+    assert clock(spark).sparkSession.conf.get(setting) == CHECKPOINT_FILES
+    assert spark.conf.get(setting, None) != CHECKPOINT_FILES
