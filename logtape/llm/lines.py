@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtape.config import table
@@ -15,6 +16,8 @@ from logtape.llm.common import broadcast_if_small, cut_lineage
 LEADING_WORDS = 2
 # Fixed words that make a template telling; each one fewer doubles the documents that it must stand in.
 TELLING_WORDS = 4
+# A leaf with at most so many words is worked on inside one task; the words of a larger one are spread over many.
+LEAF_WORDS = 1_000_000
 BLANKS = " \t\r\f\x0B"
 
 
@@ -33,19 +36,38 @@ def tree_lines(docs: DataFrame) -> DataFrame:
     """The lines that share their leaf of the tree with another document's line.
 
     A leaf is a word count with the leading words. ``line_id`` stands for the
-    line's wording, and ``varied`` says whether its leaf has several wordings.
+    line's wording. ``varied`` says whether its leaf has several wordings, only then
+    is the ``line`` itself kept, and ``large`` whether it has more than LEAF_WORDS words.
     """
     lines = (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
              .withColumn("line", F.trim("line", F.lit(BLANKS))).where("line != ''").withColumn("line", single_spaced(F.col("line")))
              .withColumn("words", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
              .withColumn("leaf", F.xxhash64("words", general(F.substring_index("line", " ", LEADING_WORDS)))))
     wording = F.xxhash64("line")
-    leaves = (lines.groupBy("leaf").agg(F.min("row").alias("first"), F.max("row").alias("last"), (F.min(wording) != F.max(wording)).alias("varied"))
-              .where("first != last").select("leaf", "varied"))
-    return lines.join(broadcast_if_small(leaves), "leaf").withColumn("line", general(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
+    leaves = (lines.groupBy("leaf").agg(F.min("row").alias("first"), F.max("row").alias("last"), (F.min(wording) != F.max(wording)).alias("varied"),
+                                          (F.sum("words") > LEAF_WORDS).alias("large"))
+              .where("first != last").select("leaf", "varied", "large"))
+    return (lines.join(broadcast_if_small(leaves), "leaf").withColumn("line", general(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
+            .withColumn("line", F.when(F.col("varied"), F.col("line"))))
 
 
-def line_templates(lines: DataFrame) -> DataFrame:
+def usual_words(places: DataFrame) -> DataFrame:
+    """Add each place's most frequent word and number of lines, where there is a choice; counts are joined, so no task holds a whole place."""
+    usual = (places.groupBy("leaf", "place", "word").agg(F.count("*").alias("lines"))
+             .groupBy("leaf", "place").agg(F.max(F.struct("lines", "word")).alias("most"), F.sum("lines").alias("lines"), F.count("*").alias("choices"))
+             .where("choices > 1").select("leaf", "place", "lines", F.col("most.word").alias("usual")))
+    return places.join(usual, ["leaf", "place"])
+
+
+def usual_words_inside_tasks(places: DataFrame) -> DataFrame:
+    """The same for rows that are partitioned by leaf: windows leave them where they are, so that no word is shuffled."""
+    place = Window.partitionBy("leaf", "place")
+    return (places.withColumn("same", F.count("*").over(Window.partitionBy("leaf", "place", "word")))
+            .withColumns({"lines": F.count("*").over(place), "most": F.max(F.struct("same", "word")).over(place)})
+            .where("same < lines").withColumn("usual", F.col("most.word")))
+
+
+def line_templates(lines: DataFrame, usual_words: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The template of each line_id, and how many of the line's words are the template's own.
 
     Lines of a leaf that have the same word before or after a position show
@@ -59,17 +81,14 @@ def line_templates(lines: DataFrame) -> DataFrame:
                           F.slice(words, 2, F.col("words")).alias("after"))
     tokens = (lines.select("line_id", "leaf", "words", F.posexplode(beside).alias("at", "token"))
               .select("line_id", "leaf", "words", "at", F.xxhash64("token.word").alias("word"), "token.before", "token.after"))
-    places = tokens.select("line_id", "at", "word", F.explode(F.array(
+    places = tokens.select("leaf", "line_id", "at", "word", F.explode(F.array(
         F.xxhash64("leaf", "at", F.lit("before"), "before"), F.xxhash64("leaf", "at", F.lit("after"), "after"))).alias("place"))
-    usual = (places.groupBy("place", "word").agg(F.count("*").alias("lines"))
-             .groupBy("place").agg(F.max(F.struct("lines", "word")).alias("most"), F.sum("lines").alias("lines"), F.count("*").alias("choices"))
-             .where("choices > 1").select("place", "lines", F.col("most.word").alias("usual")))
     part = lambda word: F.xxhash64("at", word)
-    changes = (places.join(usual, "place").groupBy("line_id", "at", "word").agg(F.max(F.struct("lines", "usual")).usual.alias("usual"))
-               .where("usual != word").groupBy("line_id")
+    changes = (usual_words(places).groupBy("leaf", "line_id", "at", "word").agg(F.max(F.struct("lines", "usual")).usual.alias("usual"))
+               .where("usual != word").groupBy("leaf", "line_id")
                .agg(F.bit_xor(part("word").bitwiseXOR(part("usual"))).alias("change"), F.count("*").alias("changed")))
     alike = F.col("words") - F.col("changed") >= F.greatest(F.lit(TELLING_WORDS), F.col("words") / 2)
-    return (tokens.groupBy("line_id", "words").agg(F.bit_xor(part("word")).alias("own")).join(changes, "line_id", "left")
+    return (tokens.groupBy("leaf", "line_id", "words").agg(F.bit_xor(part("word")).alias("own")).join(changes, ["leaf", "line_id"], "left")
             .withColumn("changed", F.when(alike, F.col("changed")).otherwise(0))
             .select("line_id", F.when(F.col("changed") > 0, F.col("own").bitwiseXOR(F.col("change"))).otherwise(F.col("own")).alias("template"),
                     (F.col("words") - F.col("changed")).alias("fixed")))
@@ -95,7 +114,9 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 2) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     lines = cut_lineage(tree_lines(docs))
-    varied = line_templates(lines.where("varied").select("line_id", "leaf", "words", "line").dropDuplicates(["line_id"]))
+    wordings = lambda kind: lines.where("varied").where(kind).select("line_id", "leaf", "words", "line")
+    varied = (line_templates(wordings("not large").repartition("leaf").dropDuplicates(["leaf", "line_id"]), usual_words_inside_tasks)
+              .union(line_templates(wordings("large").dropDuplicates(["leaf", "line_id"]), usual_words)))
     found = (lines.where("varied").join(varied, "line_id").select("doc_id", "row", "at", "template", "fixed")
              .union(lines.where("not varied").select("doc_id", "row", "at", "line_id", "words")))
     found = cut_lineage(found)

@@ -1,6 +1,7 @@
 import pytest
 
-from logtape.llm.lines import drop_recurring_lines
+from logtape.llm import lines
+from logtape.llm.lines import drop_recurring_lines, usual_words, usual_words_inside_tasks
 
 SCHEMA = "doc_id long, text string, row string, template string"
 
@@ -51,3 +52,20 @@ def test_odd_rows(rows):
     assert sorted(((r.doc_id or 9, r.text, r.lines, r.dropped_lines) for r in found), key=lambda r: r[0]) == [
         (1, long, 3000, 0), (2, None, 0, 0), (3, same[1], 3, 0), (3, same[1], 3, 0), (4, "", 1, 0), (9, "", 1, 1)]
     assert drop_recurring_lines(rows([], SCHEMA)).count() == 0
+
+
+def test_words_of_small_leaves_are_not_shuffled(rows):
+    data = [(leaf, line, at, (line * at) % 3, leaf * 100 + at) for leaf in range(4) for line in range(7) for at in range(5)]
+    places = rows(data, "leaf long, line_id long, at int, word long, place long").repartition("leaf")
+    columns = ["leaf", "line_id", "at", "word", "place", "lines", "usual"]
+    inside = usual_words_inside_tasks(places).select(columns)
+    assert inside._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(inside.collect()) == sorted(usual_words(places).select(columns).collect()) != []
+
+
+def test_large_leaves_get_the_same_templates(rows, monkeypatch):
+    texts = [f"Text {'abcd'[i]} starts here.\nPosted by {name} in Travel on {day}" for i, (name, day) in enumerate(
+        [("Alice", "Monday"), ("Bob", "Friday"), ("Carol", "Sunday"), ("Bob", "Monday")])]
+    small = cleaned(rows, texts)
+    monkeypatch.setattr(lines, "LEAF_WORDS", 0)
+    assert cleaned(rows, texts) == small != dict(enumerate(texts))
