@@ -112,7 +112,7 @@ def replay_stream(spark: SparkSession, schedule: DataFrame, sink: str, checkpoin
 
     def release(_: DataFrame, batch_id: int) -> None:
         release_batch(spark, folder, batch_id, sink, slice_folders)
-        done["batches"] += 1
+        done["batches"] += not done["finished"]  # the clock may tick once more before it is stopped
         if batch_id >= last:
             done["finished"] = True
 
@@ -124,7 +124,7 @@ def replay_stream(spark: SparkSession, schedule: DataFrame, sink: str, checkpoin
         while not done["finished"] and (max_batches is None or done["batches"] < max_batches):
             if query.exception() is not None:
                 raise query.exception()
-            time.sleep(0.05)
+            time.sleep(0.01)
     finally:
         query.stop()
     return done["batches"]
