@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtape.config import table
-from logtape.llm.common import broadcast_if_small, cut_lineage
+from logtape.llm.common import cut_lineage
 
 # Leading words that place a line in the tree below its word count.
 LEADING_WORDS = 2
@@ -47,7 +47,7 @@ def tree_lines(docs: DataFrame) -> DataFrame:
     leaves = (lines.groupBy("leaf").agg(F.min("row").alias("first"), F.max("row").alias("last"), (F.min(wording) != F.max(wording)).alias("varied"),
                                           (F.sum("words") > LEAF_WORDS).alias("large"))
               .where("first != last").select("leaf", "varied", "large"))
-    return (lines.join(broadcast_if_small(leaves), "leaf").withColumn("line", general(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
+    return (lines.join(cut_lineage(leaves), "leaf").withColumn("line", general(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
             .withColumn("line", F.when(F.col("varied"), F.col("line"))))
 
 
@@ -125,7 +125,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 2) -> DataFrame:
     seen = (found.groupBy("template", "doc_id", "row").agg(F.min("fixed").alias("fixed"))
             .groupBy("template").agg(F.min(place).alias("first"), F.count("*").alias("documents"), F.min("fixed").alias("fixed"))
             .where((F.col("documents") > 1) & (F.col("documents") >= needed)).select("template", F.col("first.row").alias("first")))
-    dropped = found.join(broadcast_if_small(seen), "template").where("row != first").groupBy("row").agg(F.collect_set("at").alias("dropped"))
+    dropped = found.join(cut_lineage(seen), "template").where("row != first").groupBy("row").agg(F.collect_set("at").alias("dropped"))
     kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("dropped", at))
     return (docs.withColumn("row", F.xxhash64("doc_id", "text")).join(dropped, "row", "left")
             .select("doc_id", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),

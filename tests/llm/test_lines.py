@@ -1,7 +1,7 @@
 import pytest
 
 from logtape.llm import lines
-from logtape.llm.lines import drop_recurring_lines, usual_words, usual_words_inside_tasks
+from logtape.llm.lines import drop_recurring_lines, tree_lines, usual_words, usual_words_inside_tasks
 
 SCHEMA = "doc_id long, text string, row string, template string"
 
@@ -69,3 +69,13 @@ def test_large_leaves_get_the_same_templates(rows, monkeypatch):
     small = cleaned(rows, texts)
     monkeypatch.setattr(lines, "LEAF_WORDS", 0)
     assert cleaned(rows, texts) == small != dict(enumerate(texts))
+
+
+def test_only_the_session_decides_what_is_broadcast(rows, spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = tree_lines(rows([(i, "this line stands in both", "x", "x") for i in range(2)], SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
